@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Full English weekday names, Monday first; the stored form of event_day_of_week.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-_HHMM = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
+_HHMM = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 
 
 def _col(c) -> Column:
