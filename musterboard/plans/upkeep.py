@@ -143,3 +143,20 @@ def orphan_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_booked_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaders holding two venues at the same date and time."""
     return reports.double_booked_leaders(Tables(spark, data_dir).slots)
+
+
+def slot_fill_model(spark: SparkSession, data_dir: str, train_before="2025-12-01", score_from="2025-12-01",
+                    score_to=DEFAULT_AS_OF) -> DataFrame:
+    """Fill probability of recent slots from a model trained on older ones."""
+    from musterboard.operators import learning
+    from musterboard.session import work_root
+    work_root(spark)
+    t = Tables(spark, data_dir)
+    return learning.slot_fill_model(t.slots, t.venues, train_before, score_from, score_to)
+
+
+def suggest_leaders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Likely leaders for each open slot of the next four weeks."""
+    from musterboard.operators import learning
+    t = Tables(spark, data_dir)
+    return learning.suggest_leaders(t.slots, t.venues, t.members, as_of)
