@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import os
 
