@@ -64,7 +64,7 @@ class BytePairs(dict):
     The memory holds at most ``known`` pieces; ``trim`` empties it beyond.
     """
 
-    def __init__(self, ranks_text: bytes, known: int = 1_000_000):
+    def __init__(self, ranks_text: bytes, known: int = 400_000):
         super().__init__()
         pairs = [(base64.b64decode(a), int(b)) for a, b in map(bytes.split, ranks_text.splitlines()) if a]
         self.known, self.tokens = known, [x for x, _ in pairs]

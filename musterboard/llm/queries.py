@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterboard.llm import byte_pairs, mixing, token_files
+from musterboard.llm import byte_pairs, jaccard, language, lines, mixing, token_files
 from musterboard.llm.common import read_corpus, saved, word_count
 from musterboard.session import new_work_dir
 
@@ -31,3 +31,21 @@ def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = byte_pairs.decode_ids(byte_pairs.encode_text(docs).drop("text"))
     return coded.select("doc_id", byte_pairs.n_ids("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return jaccard.similar_texts(read_corpus(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of three or more lines that an earlier one has, and where they were."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_runs(docs).select("doc_id", "removed", "text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(~language.held_out()))
+    return language.identify(docs.select("doc_id", language.held_out().alias("held_out"), "text"), model).drop("text")
