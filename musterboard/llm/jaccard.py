@@ -135,15 +135,14 @@ def _sets_of_batch(percent: int):
     return gather
 
 
-def _enough(pairs: DataFrame, sets: DataFrame, percent: int, cuts: int = 4) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar enough, from partial overlaps summed over ``cuts`` fragments."""
+def _overlaps(pairs: DataFrame, sets: DataFrame, cuts: int = 2) -> DataFrame:
+    """``pairs`` (a, b) with their sizes na and nb and the shingles in common, summed over ``cuts`` fragments."""
     parts = sets.select("doc_id", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(cuts - 1))).alias("part"), "tokens").select(
         "doc_id", "n_shingles", "part", F.filter("tokens", lambda t: F.pmod(t, F.lit(cuts)) == F.col("part")).alias("tokens"))
     left = parts.select(F.col("doc_id").alias("a"), "part", F.col("n_shingles").alias("na"), F.col("tokens").alias("ta"))
     right = parts.select(F.col("doc_id").alias("b"), "part", F.col("n_shingles").alias("nb"), F.col("tokens").alias("tb"))
-    both = pairs.join(left, "a").join(right, ["b", "part"]).groupBy("a", "b").agg(
+    return pairs.join(left, "a").join(right, ["b", "part"]).groupBy("a", "b").agg(
         F.sum(F.size(F.array_intersect("ta", "tb"))).alias("common"), F.first("na").alias("na"), F.first("nb").alias("nb"))
-    return both.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -168,26 +167,32 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
     work = sets.where("tokens is not null").join(heads.select("digest", "n_shingles", "head"), ["digest", "n_shingles"], "left").where("head is null or head = doc_id")
     work = saved(work.select("doc_id", "n_shingles", "shared", "first_n", "tokens"), "shingle-sets")
 
+    def enough(common, sizes):
+        return F.lit(100 + percent) * common >= F.lit(percent) * sizes
+
     rare = work.select("doc_id", "n_shingles", "shared", F.explode(F.slice("tokens", F.lit(1), F.col("first_n"))).alias("token"))
     fullest = F.max(F.struct((F.col("shared") / F.col("n_shingles")).alias("share"), "n_shingles", "doc_id"))
-    centres = rare.groupBy("token").agg(fullest.alias("c"), F.count("*").alias("n")).where("n > 1").select("token", "c")
+    centres = rare.groupBy("token").agg(fullest.alias("c"), F.count("*").alias("n")).where("n > 1").select("token", F.col("c.doc_id").alias("centre"))
     rare = saved(rare.join(centres, "token"), "rare-shingles")
-    fits = lambda m, n: F.lit(100) * F.least(m, n) >= F.lit(percent) * F.greatest(m, n)
-    first = rare.where(fits(F.col("n_shingles"), F.col("c.n_shingles")) & (F.col("doc_id") != F.col("c.doc_id"))).select(
-        F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct()
-    links = saved(_enough(first, work, percent), "links")
+    first = rare.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    tried = saved(_overlaps(first, work), "overlaps")
+    links = tried.where(enough(F.col("common"), F.col("na") + F.col("nb"))).select("a", "b")
 
-    # Pairs that share a rare shingle and are still apart; most groups have none left.
+    # Texts that share a rare shingle and are still apart; most groups have none left. What two of them
+    # have in common lies inside their centre or outside it, and neither part exceeds the smaller text's.
     group = components(links)
-    apart = rare.select("token", "doc_id", "n_shingles").join(group, F.col("doc_id") == F.col("node"), "left").select(
-        "token", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("g"))
+    apart = rare.join(group, F.col("doc_id") == F.col("node"), "left").withColumn("g", F.coalesce("component", "doc_id"))
     mixed = apart.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo < hi").select("token")
-    apart = saved(apart.join(mixed, "token"), "rare-shingles")
+    inside = tried.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common")
+    apart = apart.join(mixed, "token").join(inside, ["doc_id", "centre"], "left").select(
+        "token", "doc_id", "n_shingles", "g", F.coalesce("common", "shared").alias("within"), (F.col("shared") - F.coalesce("common", "shared")).alias("beyond"))
+    apart = saved(apart, "rare-shingles")
     x, y = apart.alias("x"), apart.alias("y")
+    most = F.least("x.within", "y.within") + F.least("x.beyond", "y.beyond")
     second = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.g") != F.col("y.g"))
-                    & fits(F.col("x.n_shingles"), F.col("y.n_shingles"))).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    second = second.join(first, ["a", "b"], "left_anti")
-    more = _enough(second, work, percent)
+                    & enough(F.least(most, "x.n_shingles", "y.n_shingles"), F.col("x.n_shingles") + F.col("y.n_shingles")))
+    second = second.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    more = _overlaps(second, work).where(enough(F.col("common"), F.col("na") + F.col("nb"))).select("a", "b")
     group = components(links.union(more).union(same.toDF("a", "b")))
     return sets.select("doc_id", "n_shingles").join(group, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterboard.llm import byte_pairs, jaccard, language, lines, mixing, token_files
+from musterboard.llm import byte_pairs, jaccard, language, lines, mixing, passages, secrets, token_files, vectors
 from musterboard.llm.common import read_corpus, saved, word_count
 from musterboard.session import new_work_dir
 
@@ -49,3 +49,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language.fit_languages(docs.where(~language.held_out()))
     return language.identify(docs.select("doc_id", language.held_out().alias("held_out"), "text"), model).drop("text")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return vectors.near_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth embedding, searched among all."""
+    rows = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return vectors.top_products(rows, rows.where("vec_id % 100 = 0"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that occur in several documents, wherever they occur."""
+    return passages.repeated_passages(read_corpus(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind, a digest of those found by form, and all spans."""
+    found = secrets.find_secrets(read_corpus(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_form = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *[count(k) for k in secrets.KINDS], F.sha2(secrets.joined(by_form).cast("binary"), 256).alias("base_sha256"),
+                        secrets.joined(F.col("spans")).alias("spans"))
