@@ -7,10 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterboard.functions.times import norm_time
-
-SLOT_KEY = ["ao_channel_id", "event_date", "event_time"]
-
 
 def as_date(value) -> dt.date:
     """Accept a date or ISO text for the ``as_of`` parameter."""
@@ -30,10 +26,6 @@ def distinct_slots(slots: DataFrame) -> DataFrame:
     return slots.distinct()
 
 
-def with_norm_time(df: DataFrame, src: str = "event_time", dst: str = "ntime") -> DataFrame:
-    return df.withColumn(dst, norm_time(src))
-
-
 def week_bounds(as_of) -> dict[str, dt.date]:
     """Current and next Monday-to-Sunday weeks; the current week contains the day after as_of."""
     tomorrow = as_date(as_of) + dt.timedelta(days=1)

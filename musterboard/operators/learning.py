@@ -80,19 +80,18 @@ def slot_fill_model(slots: DataFrame, venues: DataFrame, train_before, score_fro
 
 
 def suggest_leaders(slots: DataFrame, venues: DataFrame, members: DataFrame, as_of, days: int = 28,
-                    k: int = 3, history_days: int = 365) -> DataFrame:
+                    k: int = 3) -> DataFrame:
     """Up to ``k`` likely leaders for each open slot at a known venue in the next ``days`` days.
 
     A member's score for a slot pattern (venue, weekday, time) counts their
     past slots there: 3 points per slot with the same weekday and time, 1 per
     other slot at the venue, plus 2 when they led there in the last 90 days.
-    Candidates are ranked per pattern (over pre-aggregated leader rows, not
-    slot pairs); members already leading at that date and time are skipped.
+    Candidates come from pre-aggregated leader rows, not slot pairs; members
+    already leading at that date and time are left out before the ranking.
     """
     start = as_date(as_of)
     s = distinct_slots(slots).withColumn("nt", norm_time("event_time")).withColumn("wd", F.weekday("event_date"))
-    past = s.where(F.col("q_pax_id").isNotNull() & (F.col("event_date") <= F.lit(start))
-                   & (F.col("event_date") > F.lit(start - dt.timedelta(days=history_days))))
+    past = s.where(F.col("q_pax_id").isNotNull() & (F.col("event_date") <= F.lit(start)))
     known = venues.select("ao_channel_id").distinct()
     open_slots = (s.where(F.col("q_pax_id").isNull() & (F.col("event_date") > F.lit(start))
                           & (F.col("event_date") <= F.lit(start + dt.timedelta(days=days))))
@@ -107,9 +106,6 @@ def suggest_leaders(slots: DataFrame, venues: DataFrame, members: DataFrame, as_
             .fillna(0, ["n_pattern"])
             .withColumn("score", (3 * F.col("n_pattern") + (F.col("n_venue") - F.col("n_pattern"))
                                   + 2 * F.col("recent")).cast("double")))
-    w = Window.partitionBy("ao_channel_id", "wd", "nt").orderBy(F.desc("score"), "q_pax_id")
-    spare = k + 2
-    cand = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= spare)
     busy = s.where(F.col("q_pax_id").isNotNull()).select("q_pax_id", "event_date", "nt").distinct()
     per_slot = (open_slots.select("ao_channel_id", "event_date", "event_time", "wd", "nt")
                 .join(cand, ["ao_channel_id", "wd", "nt"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterboard import DEFAULT_AS_OF
 from musterboard.operators import grid
-from musterboard.session import new_work_dir
+from musterboard.session import new_work_dir, work_root
 from musterboard.sources.snapshots import (SNAPSHOT_FILE_COLUMNS, parse_snapshot_files, read_snapshot_folder,
                                            write_snapshot_files)
 from musterboard.sources.tables import SCHEMAS, Tables
@@ -57,7 +57,8 @@ def weekly_grid_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         prior_files = read_current(spark, files_root, SCHEMAS["week_snapshot_files"])
     current = grid.week_schedule(t.slots, t.venues, as_of)
     diff = grid.snapshot_diff(current, parse_snapshot_files(prior_files))
-    changed = diff.select("region_schema", "output_name").distinct()
+    work_root(spark)
+    changed = diff.select("region_schema", "output_name").distinct().checkpoint()  # three steps read it
     grids = grid.week_grid(grid.grid_cells(current)).join(changed, ["region_schema", "output_name"], "left_semi")
     grid_version = write_version(grids, f"{snapshot_root}/grids")
     csv_dir = f"{snapshot_root}/csv/{grid_version}"

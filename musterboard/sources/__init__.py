@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV week snapshots, table versions and JDBC stores."""
+"""Readers and writers: Parquet tables, CSV week snapshots and table versions."""

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from musterboard.functions.times import norm_time
 from musterboard.sources.tables import SNAPSHOT_COLUMNS
 
+# A quoted run with doubled quotes inside. Possessive repeats keep the matcher's stack flat for fields of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 # One CSV record: unquoted characters other than line breaks, or quoted runs.
-_RECORD = r'(?:[^"\r\n]|"(?:[^"]|"")*")+'
-# One field of a record, captured with its quotes.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED})++'
+# One field of a record that begins with a comma, captured with its quotes.
+_FIELD = rf',({_QUOTED}|[^,"]*+)'
 
 SNAPSHOT_FILE_COLUMNS = ["region_schema", "output_name", "saved_at", "csv_text"]
 
@@ -33,6 +35,10 @@ def _unquote(field: Column) -> Column:
             .when(field == "", F.lit(None).cast("string")).otherwise(field))
 
 
+def _fields(record: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), _unquote)
+
+
 def parse_snapshot_files(files: DataFrame, normalize_time: bool = True) -> DataFrame:
     """One typed row per CSV record of each file's ``csv_text``, in header order, with the file's fields.
 
@@ -40,15 +46,15 @@ def parse_snapshot_files(files: DataFrame, normalize_time: bool = True) -> DataF
     that spreadsheet tools strip; turn it off to read back text exactly.
     """
     recs = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
-    header = F.transform(F.regexp_extract_all(F.get(recs, 0), F.lit(_FIELD), 1), _unquote)
+    header = _fields(F.get(recs, 0))
     per_file = files.select("region_schema", "output_name", "saved_at", header.alias("header"), recs.alias("recs"))
     body = per_file.select("region_schema", "output_name", "saved_at", "header",
                            F.posexplode("recs").alias("pos", "rec")).where(F.col("pos") > 0)
     raw = body.select("region_schema", "output_name", "saved_at", "header",
-                      F.transform(F.regexp_extract_all("rec", F.lit(_FIELD), 1), _unquote).alias("vals"))
+                      _fields(F.col("rec")).alias("vals"))
 
     def field(name: str) -> Column:
-        return F.try_element_at(F.col("vals"), F.array_position(F.col("header"), F.lit(name)).cast("int"))
+        return F.get(F.col("vals"), (F.array_position(F.col("header"), F.lit(name)) - 1).cast("int"))  # NULL without such a column
 
     typed = {c: field(c) for c in SNAPSHOT_COLUMNS}
     typed["event_date"] = F.try_to_date(typed["event_date"], "yyyy-MM-dd")
@@ -82,28 +88,24 @@ def snapshot_lines(rows: DataFrame) -> Column:
 def write_snapshot_files(rows: DataFrame, weeks: DataFrame, path: str) -> None:
     """Write one CSV file with header per (region_schema, output_name) in ``weeks``.
 
-    A week without rows gets a header-only file. Rows of one week go to one
-    task (a week of one region is bounded by its venues and seven days), which
-    is what makes it a single file.
+    A week without rows gets a header-only file. The text of a week is put
+    together as one row (it is bounded by a region's venues and seven days), so
+    it can't end up in two files however the rows are partitioned.
     """
-    header = ",".join(SNAPSHOT_COLUMNS)
-    heads = weeks.select("region_schema", "output_name", F.lit(0).alias("_o"), F.lit(None).cast("date").alias("_d"),
-                         F.lit(None).cast("string").alias("_c"), F.lit(None).cast("string").alias("_t"),
-                         F.lit(header).alias("value"))
-    body = rows.join(weeks, ["region_schema", "output_name"], "left_semi").select(
-        "region_schema", "output_name", F.lit(1).alias("_o"), F.col("event_date").alias("_d"),
-        F.col("ao_channel_id").alias("_c"), F.col("event_time").alias("_t"), snapshot_lines(rows).alias("value"))
-    lines = (heads.unionByName(body).repartition("region_schema", "output_name")
-             .sortWithinPartitions("region_schema", "output_name", "_o", "_d", "_c", "_t"))
-    (lines.select("region_schema", "output_name", "value").write.mode("overwrite")
-     .partitionBy("region_schema", "output_name").option("lineSep", "\n").text(path))
+    line = F.struct(F.col("event_date"), F.col("ao_channel_id"), F.col("event_time"), snapshot_lines(rows).alias("line"))
+    body = (rows.select("region_schema", "output_name", line.alias("r")).groupBy("region_schema", "output_name")
+            .agg(F.array_sort(F.collect_list("r")).getField("line").alias("lines")))
+    header = F.array(F.lit(",".join(SNAPSHOT_COLUMNS)))
+    texts = weeks.distinct().join(body, ["region_schema", "output_name"], "left").select(
+        "region_schema", "output_name", F.array_join(F.concat(header, F.coalesce("lines", F.array().cast("array<string>"))), "\n").alias("value"))
+    texts.write.mode("overwrite").partitionBy("region_schema", "output_name").option("lineSep", "\n").text(path)
 
 
 def _path_value(path: Column, name: str) -> Column:
     """Value of a ``name=value`` folder in a file path, unescaped the way Spark escaped it."""
     raw = F.regexp_extract(path, f"/{name}=([^/]*)/", 1)
-    return F.reflect(F.lit("org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"),
-                     F.lit("unescapePathName"), raw)
+    plain = lambda x: F.url_decode(F.replace(x, F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself in a path
+    return plain(plain(raw))  # once for the path's own encoding, once for the folder name's
 
 
 def read_snapshot_folder(spark: SparkSession, path: str, saved_at=None) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Versioned tables: every write goes to a new version folder; readers follow a pointer file.
+"""Versioned tables: every write goes to a new version folder, and readers take the newest complete one.
 
 Layout under a table root::
 
-    <root>/v000001/...parquet    one folder per version, never rewritten
-    <root>/CURRENT               the name of the newest complete version
+    <root>/v000001/...parquet    one folder per version, never rewritten once complete
 
-The pointer is replaced only after the version's files are committed, so a
-reader sees either the old or the new version, never a partial one, and older
-versions stay readable. Paths go through Hadoop's FileSystem API, so the same
-code works on local disks, HDFS or object stores.
+Spark adds its ``_SUCCESS`` file to a folder in one step after all data is in
+place, so a reader sees either the old or the new version, never a partial one,
+and older versions stay readable. Paths go through Hadoop's FileSystem API, so
+the same code works on local disks, HDFS or object stores.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "CURRENT"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,55 +29,40 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Name of the version readers should use, or None for a table never written."""
-    fs, p = _fs(spark, f"{root}/{POINTER}")
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
-
-
-def _set_pointer(spark: SparkSession, root: str, version: str) -> None:
-    fs, tmp = _fs(spark, f"{root}/_{POINTER}.{version}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    _, final = _fs(spark, f"{root}/{POINTER}")
-    # Rename within one folder replaces the pointer in a single step.
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+def _complete(spark: SparkSession, root: str, version: str) -> bool:
+    fs, marker = _fs(spark, f"{root}/{version}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def current_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Name of the newest complete version, if given below ``before``; None if there is none."""
+    names = [v for v in _versions(spark, root) if before is None or v < before]
+    return next((v for v in reversed(names) if _complete(spark, root, v)), None)
 
 
 def write_version(df: DataFrame, root: str, version: str | None = None, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version under ``root`` and point readers at it; returns the version name.
+    """Write ``df`` as a new version under ``root``; returns the version's name.
 
-    A given ``version`` name makes a retried write idempotent (the same folder
-    is rewritten before the pointer moves); otherwise the next number is used.
+    Without a name the next number is used. A named version that is complete
+    stays as it is, so a step that is repeated after a failure neither changes
+    nor withdraws what readers already see; an incomplete one is written anew.
     """
     spark = df.sparkSession
     if version is None:
         existing = _versions(spark, root)
         version = f"v{(int(existing[-1][1:]) + 1) if existing else 1:06d}"
+    elif _complete(spark, root, version):
+        return version
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{version}")
-    _set_pointer(spark, root, version)
     return version
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """Read the version the pointer names."""
-    version = current_version(spark, root)
+def read_current(spark: SparkSession, root: str, schema=None, before: str | None = None) -> DataFrame:
+    """Read the newest complete version, if given below ``before``."""
+    version = current_version(spark, root, before)
     if version is None:
         raise FileNotFoundError(f"no version written under {root}")
     reader = spark.read
