@@ -49,7 +49,7 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-pair ids of every document, and whether they decode to its text exactly."""
-    coded = byte_pairs.decode_ids(byte_pairs.encode_text(docs.select("doc_id", "source", "lang", "text")))
+    coded = byte_pairs.encode_text(docs.select("doc_id", "source", "lang", "text"), decoded="decoded")
     exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return coded.select("doc_id", "source", "lang", byte_pairs.n_ids("ids").alias("n_tokens"), "ids", exact.alias("exact"))
 

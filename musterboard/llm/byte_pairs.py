@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from musterboard.llm.pieces import portions
+from musterboard.llm.common import small_batches
 
 # Contractions, letters, digits and other signs with a space before them, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,7 +64,7 @@ class BytePairs(dict):
     The memory holds at most ``known`` pieces; ``trim`` empties it beyond.
     """
 
-    def __init__(self, ranks_text: bytes, known: int = 400_000):
+    def __init__(self, ranks_text: bytes, known: int = 500_000):
         super().__init__()
         pairs = [(base64.b64decode(a), int(b)) for a, b in map(bytes.split, ranks_text.splitlines()) if a]
         self.known, self.tokens = known, [x for x, _ in pairs]
@@ -126,48 +126,46 @@ def ranks_content(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _with_column(docs: DataFrame, source: str, target: str, change) -> DataFrame:
-    """``docs`` with ``target`` (binary) made from ``source`` in Arrow batches; a column of that name is replaced."""
-    kept = [f for f in docs.schema.fields if f.name != target]
-    schema = T.StructType([*kept, T.StructField(target, T.BinaryType())])
+def _with_columns(docs: DataFrame, source: str, names: list[str], change) -> DataFrame:
+    """``docs`` with binary columns ``names`` made by ``change`` from ``source`` in Arrow batches; columns of those names are replaced."""
+    kept = [f for f in docs.schema.fields if f.name not in names]
+    schema = T.StructType([*kept, *[T.StructField(n, T.BinaryType()) for n in names]])
 
     def batches(stream):
-        for batch in stream:
-            made = pa.array(change(batch.column(source).to_pylist()), pa.binary())
-            columns = [batch.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, made], names=[*[f.name for f in kept], target])
+        for batch in small_batches(stream):
+            made = [pa.array(x, pa.binary()) for x in change(batch.column(source).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], *made], names=schema.fieldNames())
 
     return docs.mapInArrow(batches, schema)
 
 
-def encode_text(docs: DataFrame, ranks: str | None = None, column: str = "text", to: str = "ids") -> DataFrame:
+def encode_text(docs: DataFrame, ranks: str | None = None, column: str = "text", to: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the ids of ``column`` as little-endian 32-bit integers in the binary column ``to``.
 
-    Null and empty text give no ids. All rows and other columns stay as they
-    are; a column already named ``to`` is replaced.
+    With ``decoded``, a column of that name gets the bytes that the ids stand
+    for, as ``decode_ids`` would give them, without a second pass. Null and
+    empty text give no ids. All rows and other columns stay as they are;
+    columns already named ``to`` or ``decoded`` are replaced.
     """
-    content = docs.sparkSession.sparkContext.broadcast(ranks if isinstance(ranks, bytes) else ranks_content(ranks))
+    content = docs.sparkSession.sparkContext.broadcast(ranks_content(ranks))
 
     def ids(texts):
         codec, split = _codec(content.value), regex.compile(SPLIT).findall
-        texts, out = [t or "" for t in texts], []
-        for a, b in portions(texts):
-            out += [b"".join(map(codec.__getitem__, split(t))) for t in texts[a:b]]
-            codec.trim()
-        return out
+        coded = [b"".join(map(codec.__getitem__, split(t or ""))) for t in texts]
+        codec.trim()
+        return [coded, _decoded(coded, codec.text_of)] if decoded else [coded]
 
-    return _with_column(docs, column, to, ids)
+    return _with_columns(docs, column, [to, decoded] if decoded else [to], ids)
 
 
 def decode_ids(docs: DataFrame, ranks: str | None = None, column: str = "ids", to: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids in ``column`` stand for in the binary column ``to``; null gives none."""
-    content = docs.sparkSession.sparkContext.broadcast(ranks if isinstance(ranks, bytes) else ranks_content(ranks))
+    content = docs.sparkSession.sparkContext.broadcast(ranks_content(ranks))
+    return _with_columns(docs, column, [to], lambda packed: [_decoded(packed, _tokens(content.value))])
 
-    def text(packed):
-        token = _tokens(content.value).__getitem__
-        return [b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in packed]
 
-    return _with_column(docs, column, to, text)
+def _decoded(packed: list[bytes | None], tokens: dict[int, bytes]) -> list[bytes]:
+    return [b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in packed]
 
 
 @lru_cache(maxsize=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +38,11 @@ def spread(rows: int, per_group: int, least: int = 1) -> int:
     while groups * per_group < rows:
         groups *= 2
     return groups
+
+
+def small_batches(stream, rows: int = 512):
+    """Arrow batches of at most ``rows`` rows, so that a task holds few texts as Python objects at a time."""
+    for batch in stream:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()  # the worker may wait for its next task for long

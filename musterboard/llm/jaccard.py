@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterboard.llm.common import saved, spread
+from musterboard.llm.common import saved, small_batches, spread
 from musterboard.llm.components import components
 from musterboard.llm.pieces import portions
 from musterboard.llm.words import run_hashes, word_hashes
@@ -58,7 +58,7 @@ def _segments(docs: DataFrame, n: int, fragments: int) -> DataFrame:
     """
     def cut(stream):
         number = TaskContext.get().partitionId() << 32
-        for batch in stream:
+        for batch in small_batches(stream):
             ids = batch.column("doc_id").to_pylist()
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in portions(texts):

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from musterboard.llm.common import small_batches
 from musterboard.llm.pieces import portions
 
 BUCKETS = 1 << 15
@@ -64,7 +65,7 @@ def _document_counts(docs: DataFrame) -> np.ndarray:
     """In how many texts each bucket occurs; the last entry is the number of texts."""
     def count(stream):
         total = np.zeros(BUCKETS + 1, np.int64)
-        for batch in stream:
+        for batch in small_batches(stream):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in portions(texts, 300_000):
                 grams, bounds, _ = _grams(texts[a:b])
@@ -127,7 +128,7 @@ def fit_languages(docs: DataFrame, per_language: int = 800) -> LanguageModel:
     idf = np.log((1 + often[-1]) / (1 + often[:-1])) + 1
 
     def features(stream):
-        for batch in stream:
+        for batch in small_batches(stream):
             texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
             for text, lang in zip(texts, langs):
                 grams, ((start, end),), known = _grams([text])
@@ -166,7 +167,7 @@ def identify(docs: DataFrame, model: LanguageModel, column: str = "text") -> Dat
 
     def predict(stream):
         m = shared.value
-        for batch in stream:
+        for batch in small_batches(stream):
             texts = [t or "" for t in batch.column(column).to_pylist()]
             names, scores = [], []
             for a, b in portions(texts, 300_000):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from musterboard.llm.common import small_batches
 from musterboard.llm.words import mixed
 
 _KEY, _CUTS = "__document", "__cuts"
@@ -41,7 +42,7 @@ def _suffixes(docs: DataFrame, least: int) -> DataFrame:
     arrow = pa.schema([("doc_id", pa.int64()), (_KEY, pa.int64()), ("name", pa.int64()), ("line", pa.int32())])
 
     def named(stream):
-        for batch in stream:
+        for batch in small_batches(stream):
             for doc, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", _KEY, "text"))):
                 names = prefix_names(text.split("\n"), least)
                 if n := len(names):
@@ -76,7 +77,7 @@ def drop_repeated_runs(docs: DataFrame, least: int = 3) -> DataFrame:
     arrow_runs = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def without(stream):
-        for batch in stream:
+        for batch in small_batches(stream):
             texts, removed = [], []
             for text, found in zip(batch.column("text").to_pylist(), batch.column(_CUTS).to_pylist()):
                 spans = []

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterboard.llm.common import saved
+from musterboard.llm.common import saved, small_batches
 from musterboard.llm.pieces import portions
 from musterboard.llm.words import run_hashes, word_hashes
 
@@ -44,7 +44,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, window: int = 10) -> Dat
     arrow = pa.schema([("doc_id", pa.int64()), ("prefix", pa.int64()), ("start", pa.int32())])
 
     def suffixes(stream):
-        for batch in stream:
+        for batch in small_batches(stream):
             ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             for a, b in portions(texts):
                 words, at = word_hashes(texts[a:b])

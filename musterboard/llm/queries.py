@@ -28,7 +28,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and digest of every document's byte-pair ids, and the digest of the text decoded from them."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    coded = byte_pairs.decode_ids(byte_pairs.encode_text(docs).drop("text"))
+    coded = byte_pairs.encode_text(docs, decoded="decoded")
     return coded.select("doc_id", byte_pairs.n_ids("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 

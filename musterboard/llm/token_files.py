@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from musterboard.llm.common import small_batches
 from musterboard.llm.pieces import portions, text_encoder
 
 BLOCK_IDS = 1 << 17
@@ -81,7 +82,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                 "shard": shard, "block": number, "bits": bits, "n_ids": len(ids),
                 "doc_ids": [d for d, _ in held], "ends": ends, "packed": pack(ids, bits)}], schema=arrow)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             keys = batch.column("doc_id").to_pylist()
             for a, b in portions(texts):
