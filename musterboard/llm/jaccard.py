@@ -26,6 +26,7 @@ from musterboard.llm.pieces import portions
 from musterboard.llm.words import run_hashes, word_hashes
 
 CHARS_PER_FRAGMENT = 4_000_000
+MEETINGS = 16
 _SEGMENTS = "fragment int, batch long, docs binary, sizes binary, counts binary, shingles binary"
 _SEGMENT_ARROW = pa.schema([("fragment", pa.int32()), ("batch", pa.int64()), *[(n, pa.binary()) for n in ("docs", "sizes", "counts", "shingles")]])
 _KEEP_BYTES = 6  # of a shingle's hash
@@ -186,11 +187,15 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
     inside = tried.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common")
     apart = apart.join(mixed, "token").join(inside, ["doc_id", "centre"], "left").select(
         "token", "doc_id", "n_shingles", "g", F.coalesce("common", "shared").alias("within"), (F.col("shared") - F.coalesce("common", "shared")).alias("beyond"))
-    apart = saved(apart, "rare-shingles")
+    # A few of each text's rare shingles, so that two texts with many in common meet at the least of these only.
+    few = work.select("doc_id", F.slice(F.array_sort(F.slice("tokens", F.lit(1), F.col("first_n"))), 1, MEETINGS).alias("few"))
+    apart = saved(apart.join(few, "doc_id"), "rare-shingles")
     x, y = apart.alias("x"), apart.alias("y")
+    meeting = F.coalesce(F.array_min(F.array_intersect("x.few", "y.few")), F.col("x.token"))
     most = F.least("x.within", "y.within") + F.least("x.beyond", "y.beyond")
     second = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.g") != F.col("y.g"))
-                    & enough(F.least(most, "x.n_shingles", "y.n_shingles"), F.col("x.n_shingles") + F.col("y.n_shingles")))
+                    & enough(F.least(most, "x.n_shingles", "y.n_shingles"), F.col("x.n_shingles") + F.col("y.n_shingles"))
+                    & (F.col("x.token") == meeting))
     second = second.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = _overlaps(second, work).where(enough(F.col("common"), F.col("na") + F.col("nb"))).select("a", "b")
     group = components(links.union(more).union(same.toDF("a", "b")))
