@@ -56,6 +56,9 @@ def _segments(docs: DataFrame, n: int, fragments: int) -> DataFrame:
     """Every batch of texts cut into fragments, one row for each that has shingles.
 
     Texts of a batch with the same set send it once, with the first one's id.
+    A shingle that several texts of a batch hold goes to its fragment once, with
+    their number; which texts they are stays with the batch's description. So a
+    fragment's work on a very common shingle grows with the batches alone.
     """
     def cut(stream):
         number = TaskContext.get().partitionId() << 32
@@ -70,15 +73,23 @@ def _segments(docs: DataFrame, n: int, fragments: int) -> DataFrame:
                 sent = [s if copy_of[i] == i else s[:0] for i, s in enumerate(sets)]
                 flat = np.concatenate(sent)
                 owner = np.repeat(np.arange(len(sent)), [len(s) for s in sent])
+                order = np.argsort(flat, kind="stable")
+                flat, owner = flat[order], owner[order]
+                starts = np.flatnonzero(np.diff(flat, prepend=~flat[:1]))
+                times = np.diff(starts, append=len(flat))
+                common = np.repeat(times > 1, times)
+                about = (np.array(ids[a:b], "<i8").tobytes(),
+                         np.array([[len(s), c] for s, c in zip(sets, copy_of)], "<i4").tobytes(),
+                         np.concatenate([times[times > 1], owner[common]]).astype("<u4").tobytes(), _narrow(flat[starts[times > 1]]))
+                rows = [(-1 - number % fragments, number, *about)]
+                flat, owner = flat[starts], np.where(times > 1, len(sent), owner[starts])  # the last owner stands for several
                 place = flat % np.uint64(fragments)
-                order = np.argsort(place, kind="stable")
-                flat, owner, place = flat[order], owner[order], place[order]
+                order = np.lexsort((owner, place))
+                flat, owner, place, times = flat[order], owner[order], place[order], times[order]
                 cuts = np.flatnonzero(np.diff(place, prepend=np.uint64(fragments)))
-                about = (np.array(ids[a:b], "<i8").tobytes(),
-                         np.array([[len(s), c] for s, c in zip(sets, copy_of)], "<i4").tobytes())
-                rows = [(-1 - number % fragments, number, *about, b"", b"")]
                 for c, d in zip(cuts, [*cuts[1:], len(flat)]):
-                    rows.append((int(place[c]), number, b"", b"", np.bincount(owner[c:d], minlength=len(sent)).astype("<u4").tobytes(), _narrow(flat[c:d])))
+                    several = times[c:d][owner[c:d] == len(sent)].astype("<u4")
+                    rows.append((int(place[c]), number, b"", several.tobytes(), np.bincount(owner[c:d], minlength=len(sent) + 1).astype("<u4").tobytes(), _narrow(flat[c:d])))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), _SEGMENT_ARROW.types)], schema=_SEGMENT_ARROW)
 
     return docs.mapInArrow(cut, _SEGMENTS)
@@ -88,10 +99,14 @@ def _shared_in_fragment(table: pa.Table) -> pa.Table:
     """Of one fragment's segments, the shingles that occur in two texts or more, with the number of texts."""
     if table.column("fragment")[0].as_py() < 0:  # not a fragment: what describes the texts
         return table
-    rows = table.select(["fragment", "batch", "counts", "shingles"]).to_pylist()
+    rows = table.select(["fragment", "batch", "sizes", "counts", "shingles"]).to_pylist()
     parts = [_wide(r["shingles"]) for r in rows]
-    _, which, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    often, at, out = times[which], 0, []
+    held = np.ones(sum(map(len, parts)), np.int64)
+    for r, end in zip(rows, np.cumsum([len(p) for p in parts])):
+        several = np.frombuffer(r["sizes"], "<u4")
+        held[end - len(several): end] = several
+    _, which = np.unique(np.concatenate(parts), return_inverse=True)
+    often, at, out = np.bincount(which, held).astype(np.int64)[which], 0, []
     for r, part in zip(rows, parts):
         n = often[at: at + len(part)]
         at += len(part)
@@ -120,6 +135,12 @@ def _sets_of_batch(percent: int):
         owner = np.concatenate([none, *[np.frombuffer(r["docs"], "<u4") for r in rest]]).astype(np.int64)
         often = np.concatenate([none, *[np.frombuffer(r["sizes"], "<u4") for r in rest]])
         token = np.concatenate([none, *[_wide(r["shingles"]) for r in rest]])
+        # Hand each shingle that several texts of the batch hold back to them.
+        common, one = _wide(about["shingles"]), owner < len(ids)
+        times, holders = np.split(np.frombuffer(about["counts"], "<u4").astype(np.int64), [len(common)])
+        owner = np.concatenate([owner[one], holders])
+        often = np.concatenate([often[one], np.repeat(often[~one][np.argsort(token[~one])], times)])
+        token = np.concatenate([token[one], np.repeat(common, times)])
         order = np.lexsort((token, often, owner))
         token, cuts = token[order].astype(np.int64), np.searchsorted(owner[order], np.arange(len(ids) + 1))
         out = []
