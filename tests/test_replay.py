@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from musterboard.operators import components as graph
 from musterboard.operators.decode import DECODED_COLUMNS
-from musterboard.operators.replay import prepare_commands, replay_commands
+from musterboard.operators.replay import prepare_commands, replay_commands, settle_claims
 from musterboard.plans import clicks
 from musterboard.sources.tables import SLOT_COLUMNS, Tables
 
@@ -119,4 +120,26 @@ def test_move_chain_claims_and_collisions(spark):
     assert len(moves) == 1 and moves[0].n_moves == 2 and moves[0].last_seq == 4
     assert moves[0].orig_date == d1 and moves[0].final_date == d1
     assert r.claim_overwrites.count() == 0
-    assert F is not None
+
+
+def test_long_chain_of_moves_needs_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "saved", lambda df, purpose, keep=graph.saved: rounds.append(purpose) or keep(df, purpose))
+    links = spark.range(1000).select(F.format_string("%04d", "id").alias("a"), F.format_string("%04d", F.col("id") + 1).alias("b"))
+    found = graph.components(links)
+    assert found.count() == 1001 and found.where("component != '0000'").count() == 0
+    assert len(rounds) < 16
+
+
+def test_claims_without_edits_overwrite_in_seq_order(spark):
+    d = dt.date(2026, 3, 10)
+    columns = "k string, seq long, command string, vid string, actor_id string, actor_name string"
+    cmds = spark.createDataFrame([("a", 3, "claim", "C1", "U3", "three"), ("a", 1, "claim", "C1", "U2", "two"), ("a", 2, "clear", "C1", "U2", "two"),
+                                  ("a", 4, "claim", "C1", "U4", None), ("b", 5, "claim", "C1", "U4", None), ("c", 6, "clear", "C1", "U4", None)], columns)
+    slots = spark.createDataFrame([(*_slot("C1", d, "0530", "U1", "one"), "a"), (*_slot("C1", d, "0630", "U1", "one"), "c"), (*_slot("C1", d, "0730", "U1", "one"), "d")],
+                                  "region_schema string, ao_channel_id string, event_date date, event_time string, event_day_of_week string, "
+                                  "event_type string, event_special string, event_recurring boolean, q_pax_id string, q_pax_name string, k string")
+    outcomes, final = settle_claims(cmds, slots)
+    assert {r.seq: (r.outcome, r.prev_q_pax_id) for r in outcomes.collect()} == {
+        1: ("applied", "U1"), 2: ("applied", "U2"), 3: ("applied", None), 4: ("applied", "U3"), 5: ("no_match", None), 6: ("applied", "U1")}
+    assert {r.event_time: (r.q_pax_id, r.q_pax_name) for r in final.collect()} == {"0530": ("U4", None), "0630": (None, None), "0730": ("U1", "one")}
