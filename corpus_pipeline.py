@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterboard.llm import byte_pairs, jaccard, language, lines, mixing
-from musterboard.llm.common import read_corpus, saved, word_count
+from musterboard.llm.common import read_corpus, word_count
+from musterboard.session import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, least_score: float = 0.5) -> DataFrame:

@@ -6,8 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterboard.session import new_work_dir
-
 # A word is a run of characters other than space and the ASCII control blanks.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -16,17 +14,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once into the shared work folder and read it back.
-
-    Later steps then reread a file instead of recomputing the plan, and a lost
-    executor costs a reread, not the whole lineage.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

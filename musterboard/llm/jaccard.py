@@ -20,10 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterboard.llm.common import saved, small_batches, spread
-from musterboard.llm.components import components
+from musterboard.llm.common import small_batches, spread
 from musterboard.llm.pieces import portions
 from musterboard.llm.words import run_hashes, word_hashes
+from musterboard.operators.components import components
+from musterboard.session import saved
 
 CHARS_PER_FRAGMENT = 4_000_000
 MEETINGS = 16

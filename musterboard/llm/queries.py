@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterboard.llm import byte_pairs, jaccard, language, lines, mixing, passages, secrets, token_files, vectors
-from musterboard.llm.common import read_corpus, saved, word_count
-from musterboard.session import new_work_dir
+from musterboard.llm.common import read_corpus, word_count
+from musterboard.session import new_work_dir, saved
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
