@@ -89,6 +89,27 @@ def test_repeated_runs_leave_the_first_copy(spark, empty):
     assert lines.drop_repeated_runs(empty).count() == 0
 
 
+def test_long_lines_repeat_alone_or_in_pairs(spark):
+    long, script, pair = "one line of many words stands alone", "漢字" * 15, "two words\nand two"
+    texts = [(1, f"{long}\na\n{script}\nb\n{pair}\nYes."), (2, f"c\n{long}\nd\n{long}\nYes."), (3, f"{script}\ne\n{pair}\nf"), (4, f"{long}\n{long}")]
+    got = {r.doc_id: r for r in lines.drop_repeated_runs(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [got[i].text for i in (1, 2, 3, 4)] == [texts[0][1], "c\nd\nYes.", "e\nf", ""]
+    assert [tuple(x) for x in got[3].removed] == [(0, 1), (2, 4)]
+
+
+def test_least_runs_join_to_every_repeated_run():
+    """A line is in a run that holds enough inside a stretch exactly if the stretch holds enough."""
+    r = random.Random(6)
+    text = [" ".join("x" * r.randrange(0, 5)) for _ in range(40)]
+    start, end, names = lines.least_runs(text, 7)
+    size = [max(1, len(x.split())) for x in text]
+    for a in range(40):
+        for b in range(a + 1, 41):
+            inside = {i for s, e in zip(start, end) if a <= s and e <= b for i in range(s, e)}
+            assert inside == (set(range(a, b)) if sum(size[a:b]) >= 7 else set())
+    assert len(set(names)) == len({tuple(text[s:e]) for s, e in zip(start, end)})
+
+
 def test_shared_passages_cover_all_repeats(docs, empty):
     found = {r.doc_id for r in passages.repeated_passages(docs).collect()}
     runs = {}
