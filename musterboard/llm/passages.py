@@ -4,8 +4,11 @@ Of all suffixes of a text, taken word by word, only those are kept whose prefix
 has the least hash among ``window`` neighbours. The choice depends on the words
 alone, so two copies of a passage of ``least`` words or more keep the same
 suffix inside it. Suffixes with one prefix stand next to each other; where they
-come from different documents, the match is extended to the left and right over
-the further kept suffixes of the passage.
+come from different documents, a passage may lie around them. There the match is
+extended word by word to the left and right: every run of ``least`` words around
+the prefix is compared in full, with all documents and not just with one that
+has the prefix, as others may share more. Runs found elsewhere join up to the
+passages.
 """
 
 from __future__ import annotations
@@ -29,15 +32,28 @@ def kept_suffixes(prefixes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(rows.argmin(1) + np.arange(len(rows)))
 
 
+def starts_around(kept: np.ndarray, window: int, count: int) -> np.ndarray:
+    """Those of the first ``count`` positions with a kept one among the ``window`` positions from there on."""
+    change = np.zeros(max(0, count) + 1, np.int64)
+    np.add.at(change, np.clip(kept - window + 1, 0, len(change) - 1), 1)
+    np.add.at(change, np.clip(kept + 1, 0, len(change) - 1), -1)
+    return np.flatnonzero(np.cumsum(change)[:-1])
+
+
+def _repeated(places: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that several documents have, read back from a file so that a join can split very common ones."""
+    ends = places.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+    return saved(ends.where("first_doc_id < last").drop("last"), "repeated")
+
+
 def repeated_passages(docs: DataFrame, least: int = 50, window: int = 10) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that also occur in another document.
 
     Returns doc_id, start and end (word numbers, end exclusive) and first_doc_id,
     the least id of a document with words of the passage; one row for each
     passage of each document that has it, the first one included. Every shared
-    passage of ``least`` words or more is found, and nothing shorter than
-    ``least - window + 1`` words; an end may lie up to ``window - 1`` words
-    inside the passage. Case and white space don't matter. Null and short texts
+    passage of ``least`` words or more is found from its first word to its last,
+    and nothing shorter; passages that overlap or touch are one. Case and white space don't matter. Null and short texts
     and documents without an id have no passages; rows that repeat an id count
     as one document. An empty table gives no rows. Other columns are ignored.
     """
@@ -57,10 +73,22 @@ def repeated_passages(docs: DataFrame, least: int = 50, window: int = 10) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(runs[places].view(np.int64)),
                                                   pa.array((places - begin).astype(np.int32))], schema=arrow)
 
+    def runs_around(stream):
+        for batch in small_batches(stream):
+            ids, texts, near = (batch.column(c).to_pylist() for c in ("doc_id", "text", "near"))
+            for a, b in portions(texts):
+                words, at = word_hashes(texts[a:b])
+                runs = run_hashes(words, least)
+                for doc, i, j, kept_here in zip(ids[a:b], at[:-1], at[1:], near[a:b]):
+                    starts = starts_around(np.array(kept_here), window, j - i - least + 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), doc, np.int64)), pa.array(runs[i + starts].view(np.int64)),
+                                                      pa.array(starts.astype(np.int32))], names=["doc_id", "run", "start"])
+
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     kept = saved(texts.mapInArrow(suffixes, "doc_id long, prefix long, start int"), "suffixes")
-    shared = kept.groupBy("prefix").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last")
-    matches = kept.join(shared, "prefix").select("doc_id", "start", (F.col("start") + size).alias("end"), "first_doc_id")
+    near = kept.join(_repeated(kept, "prefix").select("prefix"), "prefix").groupBy("doc_id").agg(F.collect_list("start").alias("near"))
+    around = saved(texts.join(near, "doc_id").mapInArrow(runs_around, "doc_id long, run long, start int"), "runs")
+    matches = around.join(_repeated(around, "run"), "run").select("doc_id", "start", (F.col("start") + least).alias("end"), "first_doc_id")
     order = Window.partitionBy("doc_id").orderBy("start")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = matches.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn("passage", F.sum("new").over(order))

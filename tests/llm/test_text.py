@@ -121,6 +121,40 @@ def test_shared_passages_cover_all_repeats(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def spans_of_runs(texts, repeats, least=50):
+    """(doc_id, start, end) of the words in runs of ``least`` words whose places satisfy ``repeats``."""
+    places, out = {}, []
+    for i, text in texts:
+        w = WORD.findall((text or "").translate(FOLD))
+        for j in range(len(w) - least + 1):
+            places.setdefault(tuple(w[j:j + least]), []).append((i, j))
+    for i, j in sorted(p for found in places.values() for p in found if repeats(p, found)):
+        if out and out[-1][0] == i and j <= out[-1][2]:
+            out[-1] = (i, out[-1][1], j + least)
+        else:
+            out.append((i, j, j + least))
+    return out
+
+
+def in_others(place, found):
+    return any(i != place[0] for i, _ in found)
+
+
+def test_shared_passages_reach_from_the_first_word_to_the_last(spark):
+    words = [f"v{i}" for i in range(3000)]
+    other = iter(range(10 ** 6))
+    alone = lambda n: [f"u{next(other)}" for _ in range(n)]
+    # The first of each three shares 41 to 49 words with the two after it, which share more with each other.
+    texts = []
+    for n in range(41, 61):
+        part = words[n * 40: n * 40 + n]
+        texts += [alone(n) + part[:min(n, 49)] + alone(9), alone(5) + part + alone(70), part + alone(3)]
+    texts = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    want = spans_of_runs(texts, in_others)
+    assert len(want) == 2 * 11 and sorted((r.doc_id, r.start, r.end) for r in got) == want
+
+
 def test_token_files_hold_the_library_ids(spark, docs, empty, scratch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
