@@ -1,10 +1,10 @@
-"""Find passages that occur in several documents, with a sparse suffix array.
+"""Find passages that occur in several documents or several times in one, with a sparse suffix array.
 
 Of all suffixes of a text, taken word by word, only those are kept whose prefix
 has the least hash among ``window`` neighbours. The choice depends on the words
 alone, so two copies of a passage of ``least`` words or more keep the same
 suffix inside it. Suffixes with one prefix stand next to each other; where they
-come from different documents, a passage may lie around them. There the match is
+come from different places, a passage may lie around them. There the match is
 extended word by word to the left and right: every run of ``least`` words around
 the prefix is compared in full, with all documents and not just with one that
 has the prefix, as others may share more. Runs found elsewhere join up to the
@@ -40,18 +40,21 @@ def starts_around(kept: np.ndarray, window: int, count: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(change)[:-1])
 
 
-def _repeated(places: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` that several documents have, read back from a file so that a join can split very common ones."""
-    ends = places.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    return saved(ends.where("first_doc_id < last").drop("last"), "repeated")
+def _repeated(places: DataFrame, key: str, condition: str) -> DataFrame:
+    """Values of ``key`` whose places satisfy ``condition``, read back from a file so that a join can split very common ones."""
+    ends = places.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.min("start").alias("least"), F.max("start").alias("most"))
+    return saved(ends.where(condition).select(key, "first_doc_id"), "repeated")
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, window: int = 10) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that also occur in another document.
-
-    Returns doc_id, start and end (word numbers, end exclusive) and first_doc_id,
-    the least id of a document with words of the passage; one row for each
-    passage of each document that has it, the first one included. Every shared
+    """Passages of ``docs`` (doc_id, text) that also occur in another document, or again in their own.
+
+    Returns doc_id, start and end (word numbers, end exclusive), first_doc_id,
+    the least id of a document with words of the passage, and within; one row for
+    each passage of each document that has it, the first one included. Passages
+    that other documents have are rows with within = false; those that occur
+    several times in the document itself are rows with within = true and its own
+    id as first_doc_id. A passage that does both is in both. Every repeated
     passage of ``least`` words or more is found from its first word to its last,
     and nothing shorter; passages that overlap or touch are one. Case and white space don't matter. Null and short texts
     and documents without an id have no passages; rows that repeat an id count
@@ -81,15 +84,19 @@ def repeated_passages(docs: DataFrame, least: int = 50, window: int = 10) -> Dat
                 runs = run_hashes(words, least)
                 for doc, i, j, kept_here in zip(ids[a:b], at[:-1], at[1:], near[a:b]):
                     starts = starts_around(np.array(kept_here), window, j - i - least + 1)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), doc, np.int64)), pa.array(runs[i + starts].view(np.int64)),
-                                                      pa.array(starts.astype(np.int32))], names=["doc_id", "run", "start"])
+                    here = runs[i + starts]
+                    _, number, copies = np.unique(here, return_inverse=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), doc, np.int64)), pa.array(here.view(np.int64)),
+                                                      pa.array(starts.astype(np.int32)), pa.array(copies[number] > 1)], names=["doc_id", "run", "start", "within"])
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     kept = saved(texts.mapInArrow(suffixes, "doc_id long, prefix long, start int"), "suffixes")
-    near = kept.join(_repeated(kept, "prefix").select("prefix"), "prefix").groupBy("doc_id").agg(F.collect_list("start").alias("near"))
-    around = saved(texts.join(near, "doc_id").mapInArrow(runs_around, "doc_id long, run long, start int"), "runs")
-    matches = around.join(_repeated(around, "run"), "run").select("doc_id", "start", (F.col("start") + least).alias("end"), "first_doc_id")
-    order = Window.partitionBy("doc_id").orderBy("start")
+    near = kept.join(_repeated(kept, "prefix", "first_doc_id < last_doc_id or least < most").select("prefix"), "prefix").groupBy("doc_id").agg(F.collect_list("start").alias("near"))
+    around = saved(texts.join(near, "doc_id").mapInArrow(runs_around, "doc_id long, run long, start int, within boolean"), "runs")
+    others = around.join(_repeated(around, "run", "first_doc_id < last_doc_id"), "run").select("doc_id", "start", "first_doc_id", F.lit(False).alias("within"))
+    matches = others.union(around.where("within").select("doc_id", "start", "doc_id", "within")).withColumn("end", F.col("start") + least)
+    order = Window.partitionBy("doc_id", "within").orderBy("start")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = matches.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn("passage", F.sum("new").over(order))
-    return joined.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")).drop("passage")
+    return joined.groupBy("doc_id", "within", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")).select(
+        "doc_id", "start", "end", "first_doc_id", "within")

@@ -155,6 +155,17 @@ def test_shared_passages_reach_from_the_first_word_to_the_last(spark):
     assert len(want) == 2 * 11 and sorted((r.doc_id, r.start, r.end) for r in got) == want
 
 
+def test_passages_repeated_within_a_document(spark):
+    words = [f"v{i}" for i in range(400)]
+    texts = [(1, words[:70] + ["x"] + words[:60]), (2, words[100:160] + words[100:149]), (3, ["again"] * 55), (4, words[200:260] + ["y"] + words[200:270]), (5, words[210:270])]
+    texts = [(i, " ".join(t)) for i, t in texts]
+    got = passages.repeated_passages(spark.createDataFrame([*texts, texts[1]], "doc_id long, text string")).collect()
+    inside = spans_of_runs(texts, lambda place, found: sum(i == place[0] for i, _ in found) > 1)
+    assert {i for i, _, _ in inside} == {1, 3, 4}
+    assert sorted((r.doc_id, r.start, r.end) for r in got if r.within) == inside
+    assert sorted((r.doc_id, r.start, r.end) for r in got if not r.within) == spans_of_runs(texts, in_others)
+
+
 def test_token_files_hold_the_library_ids(spark, docs, empty, scratch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
