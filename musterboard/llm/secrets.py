@@ -22,7 +22,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex")
-ALPHABETS = {"hex": "0123456789abcdef", "base32": "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+ALPHABETS = {"hex": "0123456789abcdef", "upper hex": "0123456789ABCDEF", "base32": "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+             "base36": "0123456789abcdefghijklmnopqrstuvwxyz", "upper base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "base64": "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"}
 _SPAN = "array<struct<start:int,end:int,text:string,value:string>>"
@@ -53,7 +54,9 @@ def _unlikely(z: Column) -> Column:
 def _alphabet(token: Column) -> Column:
     """The alphabet of a token with letters and digits; null for words and numbers."""
     letters_and_digits = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
-    name = F.when(token.rlike("^[0-9a-f]+$"), "hex").when(token.rlike("^[A-Z2-7]+$"), "base32").when(token.rlike("^[A-Za-z0-9]+$"), "base62").otherwise("base64")
+    # The narrowest first: in a wider alphabet, signs that never occur look irregular.
+    forms = {"hex": "[0-9a-f]+", "upper hex": "[0-9A-F]+", "base32": "[A-Z2-7]+", "base36": "[0-9a-z]+", "upper base36": "[0-9A-Z]+", "base62": "[A-Za-z0-9]+"}
+    name = F.coalesce(*[F.when(token.rlike(f"^{form}$"), name) for name, form in forms.items()], F.lit("base64"))
     table = F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair])
     return F.when(letters_and_digits, F.element_at(table, name))
 

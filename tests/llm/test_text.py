@@ -242,3 +242,12 @@ def test_secrets_by_form_and_by_randomness(spark, empty):
     assert got[2] == [("assign", 14, 35)] and got[3] == got[4] == got[6] == []
     assert ("random", *at(random_one, texts[4][1])) in got[5]
     assert secrets.find_secrets(empty).count() == 0
+
+
+@pytest.mark.parametrize("signs, size", [("0123456789ABCDEF", 32), ("0123456789abcdefghijklmnopqrstuvwxyz", 64), ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 64)])
+def test_bare_random_keys_of_one_case(spark, signs, size):
+    # The keys are made up for the test.
+    r = random.Random(12)
+    texts = [(i, "see " + "".join(r.choices(signs, k=size)) + " there") for i in range(40)]
+    got = secrets.find_secrets(spark.createDataFrame([*texts, (99, "see " + "a1" * 32)], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if [tuple(s) for s in r.spans] == [("random", 4, 4 + size)]} == set(range(40))
