@@ -83,12 +83,13 @@ def _document_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _sampled(docs: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, chosen by a hash of the text."""
-    sizes = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    """About ``per_language`` different texts of each language, chosen by their hash; copies count once."""
+    different = docs.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return docs.limit(0)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003)
+    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003).select("text", "lang").distinct()
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -120,7 +121,7 @@ def fit_languages(docs: DataFrame, per_language: int = 800) -> LanguageModel:
     """Learn from ``docs`` (text, lang); rows without text or language are left out.
 
     Document frequencies come from all rows. The weights are learned on about
-    ``per_language`` texts of each language, whose features are what reaches
+    ``per_language`` different texts of each language, whose features are what reaches
     the driver. Without any labelled text, no language is known.
     """
     docs = docs.where("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))

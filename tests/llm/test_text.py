@@ -213,6 +213,12 @@ def test_languages_of_unseen_texts(spark, empty):
     assert language.identify(spark.createDataFrame(rows[:3], "doc_id long, text string, lang string"), none).first().lang_pred == "und"
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    rows = [(f"text number {i}", f"l{i}") for i in range(20) for _ in range(100)]
+    sample = language._sampled(spark.createDataFrame(rows, "text string, lang string"), 10).collect()
+    assert sorted(map(tuple, sample)) == sorted(set(rows))
+
+
 def test_mix_reaches_its_targets(spark, empty):
     r = random.Random(9)
     rows = [(i, r.choice(["a", "a", "a", "b", "c", None]), r.randrange(0, 50)) for i in range(6000)] + [(9000, "tiny", 5), (9001, "none", 0), (9002, "a", None)]
