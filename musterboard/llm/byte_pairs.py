@@ -14,14 +14,12 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from musterboard.llm.common import small_batches
+from musterboard.llm.common import with_binary_columns
 
 # Contractions, letters, digits and other signs with a space before them, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -126,19 +124,6 @@ def ranks_content(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _with_columns(docs: DataFrame, source: str, names: list[str], change) -> DataFrame:
-    """``docs`` with binary columns ``names`` made by ``change`` from ``source`` in Arrow batches; columns of those names are replaced."""
-    kept = [f for f in docs.schema.fields if f.name not in names]
-    schema = T.StructType([*kept, *[T.StructField(n, T.BinaryType()) for n in names]])
-
-    def batches(stream):
-        for batch in small_batches(stream):
-            made = [pa.array(x, pa.binary()) for x in change(batch.column(source).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], *made], names=schema.fieldNames())
-
-    return docs.mapInArrow(batches, schema)
-
-
 def encode_text(docs: DataFrame, ranks: str | None = None, column: str = "text", to: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the ids of ``column`` as little-endian 32-bit integers in the binary column ``to``.
 
@@ -155,13 +140,13 @@ def encode_text(docs: DataFrame, ranks: str | None = None, column: str = "text",
         codec.trim()
         return [coded, _decoded(coded, codec.text_of)] if decoded else [coded]
 
-    return _with_columns(docs, column, [to, decoded] if decoded else [to], ids)
+    return with_binary_columns(docs, column, [to, decoded] if decoded else [to], ids)
 
 
 def decode_ids(docs: DataFrame, ranks: str | None = None, column: str = "ids", to: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids in ``column`` stand for in the binary column ``to``; null gives none."""
     content = docs.sparkSession.sparkContext.broadcast(ranks_content(ranks))
-    return _with_columns(docs, column, [to], lambda packed: [_decoded(packed, _tokens(content.value))])
+    return with_binary_columns(docs, column, [to], lambda packed: [_decoded(packed, _tokens(content.value))])
 
 
 def _decoded(packed: list[bytes | None], tokens: dict[int, bytes]) -> list[bytes]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterboard.llm import byte_pairs, jaccard, language, lines, mixing, passages, secrets, token_files, vectors
+from musterboard.llm import alignment, bit_planes, byte_pairs, jaccard, language, lines, mixing, passages, secrets, token_files, vectors, word_automaton
 from musterboard.llm.common import read_corpus, word_count
 from musterboard.session import new_work_dir, saved
 
@@ -74,3 +74,21 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     by_form = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select("doc_id", *[count(k) for k in secrets.KINDS], F.sha2(secrets.joined(by_form).cast("binary"), 256).alias("base_sha256"),
                         secrets.joined(F.col("spans")).alias("spans"))
+
+
+def word_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digest of every document's ids in a vocabulary with word ends, and the digest of the text decoded from them."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    coded = word_automaton.encode_words(docs, decoded="decoded")
+    return coded.select("doc_id", byte_pairs.n_ids("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in every document, and how common their links are in all."""
+    return alignment.alignment_support(read_corpus(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 40, found in five rounds."""
+    return bit_planes.cluster_vectors(read_corpus(spark, data_dir, "embeddings"))
