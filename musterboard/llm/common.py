@@ -56,12 +56,9 @@ class Remembered(dict):
     of those set aside before, the ones not asked for since go.
     """
 
-    def __init__(self, known: int):
+    def __init__(self, make, known: int):
         super().__init__()
-        self.known, self._aside = known, {}
-
-    def make(self, key):
-        raise NotImplementedError
+        self.make, self.known, self._aside = make, known, {}
 
     def __missing__(self, key):
         found = self._aside.get(key)

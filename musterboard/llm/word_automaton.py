@@ -90,17 +90,18 @@ class TokenAutomaton:
         return new
 
 
-class WordCodec(Remembered):
-    """Maps a text without blanks to its ids as little-endian 32-bit integers, and remembers it.
+class WordCodec:
+    """Turns texts into ids as little-endian 32-bit integers, and ids into text.
 
-    The vocabulary file's own rules normalise the text and cut it into words;
-    the automaton encodes these.
+    The vocabulary file's own rules normalise what stands between two blanks
+    and cut it into words; the automaton encodes these. Up to ``known`` of
+    either are remembered.
     """
 
     def __init__(self, vocabulary: str, known: int = 300_000):
         from tokenizers import Tokenizer
 
-        super().__init__(known)
+        self.parts, self.ids = Remembered(self._part, known), Remembered(self._word, known)
         library, content = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
         rules, suffix = content["model"], content["model"].get("end_of_word_suffix")
         if rules["type"] != "BPE" or not suffix or content["decoder"]:
@@ -128,11 +129,11 @@ class WordCodec(Remembered):
                 (self.last if automaton.ends[i] else self.inside)[automaton.spelled[i]] = rows[automaton.kind[i]], int(automaton.state[i]), rules["vocab"][name]
         self.longest = max(map(len, automaton.spelled))
 
-    def make(self, text: str) -> bytes:
-        ids = []
-        for word, _ in self.words(self.normalized(text)):
-            ids += self.word_ids(word.translate(self.to_bytes).encode("latin-1"))
-        return np.array(ids, "<u4").tobytes()
+    def _part(self, text: str) -> bytes:
+        return b"".join([self.ids[word] for word, _ in self.words(self.normalized(text))])
+
+    def _word(self, word: str) -> bytes:
+        return np.array(self.word_ids(word.translate(self.to_bytes).encode("latin-1")), "<u4").tobytes()
 
     def word_ids(self, word: bytes) -> list[int]:
         """The labels on the only way through the automaton that spells ``word``."""
@@ -155,7 +156,7 @@ class WordCodec(Remembered):
         for name, i in self.special.items():
             if name in text:
                 return np.array([i], "<u4").tobytes().join(map(self.encode, text.split(name)))
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.parts.__getitem__, text.replace("\n", " ").split(" ")))
 
     def decode(self, ids: bytes | None) -> bytes:
         """The labels of the arcs that the ids stand for, with spaces between them."""
@@ -188,7 +189,8 @@ def encode_words(docs: DataFrame, vocabulary: str | None = None, column: str = "
     def ids(texts):
         codec = _codec(content.value)
         coded = [codec.encode(t or "") for t in texts]
-        codec.trim()
+        codec.parts.trim()
+        codec.ids.trim()
         return [coded, map(codec.decode, coded)] if decoded else [coded]
 
     return with_binary_columns(docs, column, [to, decoded] if decoded else [to], ids)
