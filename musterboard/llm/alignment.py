@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterboard.llm.common import small_batches
-from musterboard.llm.pieces import portions
+from musterboard.llm.pieces import TextEncoder, portions
 from musterboard.llm.token_files import tokenizer_text
 from musterboard.llm.word_automaton import byte_signs
 from musterboard.session import saved
 
 LANE = 256  # tokens between two places where a long text enters the vector
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray, lane: int = LANE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,12 +62,10 @@ class TwoTokenizers:
 
     def __init__(self, vocabulary: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_str(vocabulary), SentencePieceProcessor(model_proto=model)
-        self.a.encode_special_tokens = True
+        self.a, self.b = TextEncoder(vocabulary, known_words=200_000), SentencePieceProcessor(model_proto=model)
         signs = {ord(sign): chr(b) for sign, b in byte_signs().items()}
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        names = [self.a.tokenizer.id_to_token(i) or "" for i in range(self.a.tokenizer.get_vocab_size())]
         self.bytes_a = [n.translate(signs).encode("latin-1", "replace") for n in names]
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
@@ -77,13 +75,11 @@ class TwoTokenizers:
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of a and of b for each text with a space before it; none where one of them doesn't spell it exactly."""
-        found_a = [x.ids for x in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        found_b = self.b.encode(texts, num_threads=1)
         out_a, out_b = [], []
-        for text, a, b in zip(texts, found_a, found_b):
+        for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self.b.encode(texts, num_threads=1)):
             spelled = b" " + text.encode()
-            exact = text and b"".join(map(self.bytes_a.__getitem__, a)) == spelled == b"".join(map(self.bytes_b.__getitem__, b))
-            out_a.append(np.array(a if exact else [], np.int64))
+            exact = text and b"".join(map(self.bytes_a.__getitem__, a.tolist())) == spelled == b"".join(map(self.bytes_b.__getitem__, b))
+            out_a.append(a.astype(np.int64) if exact else np.zeros(0, np.int64))
             out_b.append(np.array(b if exact else [], np.int64))
         return out_a, out_b
 
@@ -131,7 +127,7 @@ def _encoded(stream, tokenizers: TwoTokenizers, chars: int):
     keys, ids_a, ids_b, size = [], [], [], 0
     for batch in small_batches(stream):
         texts, ids = [t or "" for t in batch.column("text").to_pylist()], batch.column("doc_id").to_pylist()
-        for i, j in portions(texts):
+        for i, j in portions(texts, 250_000):
             a, b = tokenizers.encode(texts[i:j])
             keys, ids_a, ids_b, size = keys + ids[i:j], ids_a + a, ids_b + b, size + sum(map(len, texts[i:j]))
             if size >= chars:
@@ -160,7 +156,7 @@ def align_tokens(docs: DataFrame, vocabulary: str | None = None, model: str | No
 
     def aligned(stream):
         tokenizers = _tokenizers(*files.value)
-        for keys, ids_a, ids_b in _encoded(stream, tokenizers, 1_000_000):
+        for keys, ids_a, ids_b in _encoded(stream, tokenizers, BATCH_CHARS):
             found = Alignment(tokenizers, ids_a, ids_b)
             text_of_link = np.repeat(np.arange(len(keys)), np.diff(found.at_link))
             links = pa.StructArray.from_arrays([pa.array((link - at[text_of_link]).astype(np.int32)) for link, at in ((found.link_a, found.at_a), (found.link_b, found.at_b))], ["a", "b"])

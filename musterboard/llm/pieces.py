@@ -83,7 +83,7 @@ class TextEncoder:
         for text in texts:
             first, *rest = text.split(" ")
             tail = np.fromiter(map(self.number.__getitem__, rest), np.int64, len(rest))
-            if rest and (not first or first[-1].isspace() or tail.min() < 0):
+            if rest and (first[-1:].isspace() or tail.min() < 0):
                 first, tail = text, tail[:0]
             heads.append(first)
             tails.append(tail)
