@@ -26,15 +26,22 @@ ALPHABETS = {"hex": "0123456789abcdef", "upper hex": "0123456789ABCDEF", "base32
              "base36": "0123456789abcdefghijklmnopqrstuvwxyz", "upper base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "base64": "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"}
-_SPAN = "array<struct<start:int,end:int,text:string,value:string>>"
+_SPANS = "array<struct<start:int,end:int,text:string,value:string>>"
+_BLOCK = 128
 
 
 def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
-    """All matches with their place in code points: the text between them gives the distances."""
+    """All matches with their place in code points: the text between them gives the distances.
+
+    Distances are added up in blocks of ``_BLOCK`` matches, then over the
+    blocks, as a list that grows by one entry is copied each time.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else found
     each = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), found.alias("text"), values.alias("value"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    block_starts = lambda x: F.sequence(F.lit(1), F.size(x), F.lit(_BLOCK))
+    # As a function's argument, the list of matches is made once and not again for each block.
+    blocks = F.get(F.transform(F.array(each), lambda x: F.transform(block_starts(x), lambda i: F.slice(x, i, _BLOCK))), 0)
 
     def add(a, x):
         start = a["at"] + x["gap"]
@@ -42,8 +49,25 @@ def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), x["text"].alias("text"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(a["spans"], F.array(span)).alias("spans"))
 
-    spans = F.filter(F.aggregate(each, none, add, lambda a: a["spans"]), lambda s: s["text"].isNotNull())
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
+    def add_block(a, block):
+        moved = F.transform(block["spans"], lambda s: F.struct((a["at"] + s["start"]).alias("start"), (a["at"] + s["end"]).alias("end"), s["text"], s["value"]))
+        return F.struct((a["at"] + block["at"]).alias("at"), F.concat(a["blocks"], F.array(moved)).alias("blocks"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    inside = F.transform(blocks, lambda block: F.aggregate(block, none, add))
+    spans = F.aggregate(inside, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks")), add_block, lambda a: F.flatten(a["blocks"]))
+    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["text"].isNotNull())).otherwise(F.array().cast(_SPANS))
+
+
+def _apart(found: DataFrame) -> DataFrame:
+    """Row, start, end and text of the tokens that overlap no known span of their text."""
+    known = F.transform("known", lambda k: F.struct(k["start"].alias("start"), k["end"].alias("end"), F.lit(None).cast("string").alias("text")))
+    token = F.transform("token", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), t["text"].alias("text")))
+    spans = found.where(F.size("token") > 0).select("row", F.explode(F.concat(known, token)).alias("s")).select("row", "s.*")
+    # In order of their starts, only known spans before it that end late, or the next one after it, can overlap a token.
+    near = spans.selectExpr("*", "max(if(text is null, end, null)) over (partition by row order by start, end rows between unbounded preceding and 1 preceding) as before",
+                            "lead(if(text is null, start, null)) ignore nulls over (partition by row order by start, end) as after")
+    return near.where("text is not null and (before is null or before <= start) and (after is null or after >= end)").drop("before", "after")
 
 
 def _unlikely(z: Column) -> Column:
@@ -117,10 +141,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     known = F.concat(F.transform(F.filter("assign", lambda s: F.length(s["value"]) >= 12), span(0)), F.transform("access", span(1)), F.transform("hex", span(2)))
     found = saved(found.select("row", "doc_id", known.alias("known"), "token"), "secret-spans")
 
-    tokens = found.where(F.size("token") > 0).select("row", "known", F.explode("token").alias("t")).select(
-        "row", F.col("t.start").alias("start"), F.col("t.end").alias("end"), F.col("t.text").alias("text"), "known")
-    free = ~F.exists("known", lambda k: (k["start"] < F.col("end")) & (F.col("start") < k["end"]))
-    tokens = saved(_with_chance(tokens.where(free).drop("known").withColumn("alphabet", _alphabet(F.col("text"))).where("alphabet is not null")), "tokens")
+    tokens = saved(_with_chance(_apart(found).withColumn("alphabet", _alphabet(F.col("text"))).where("alphabet is not null")), "tokens")
     random = _random_tokens(tokens, rate).groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("place"), "end")).alias("random"))
 
     kinds = F.array(*[F.lit(k) for k in (*KINDS, "random")])
