@@ -16,23 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterboard.llm.vectors import usable
+from musterboard.llm.vectors import scaled, usable
 from musterboard.session import saved
 
 SIZE = 64
 NARROW = 28  # planes up to which every distance fits a 64-bit integer
 
 
-def scaled(vectors: np.ndarray, scale: int) -> np.ndarray:
-    """floor(scale * x) of every component, as 64-bit integers if all fit, else as Python's."""
-    with np.errstate(over="ignore"):
-        product = np.floor(vectors * scale)
-    if np.abs(product).max(initial=0) < 1 << 62:
-        return product.astype(np.int64)
-    exact = [int(p) if np.isfinite(p) else int(x) * scale for p, x in zip(product.ravel(), vectors.ravel())]
-    return np.array(exact, object).reshape(vectors.shape)
-
-
 def planes_needed(values: np.ndarray) -> int:
     """How many planes hold all of ``values``, the sign's included."""
     return max(int(values.max(initial=0)), -int(values.min(initial=0)) - 1).bit_length() + 1

@@ -34,18 +34,20 @@ def _paired(left: np.ndarray, right: np.ndarray, n) -> np.ndarray:
 
 
 def _words(line: str) -> int:
-    """Words of a line, at least one; eight characters count as a word where a script has no spaces."""
-    return max(1, len(line.split()), len(line) // 8)
+    """Words of a line, none if it is blank; eight characters count as a word where a script has no spaces."""
+    words = len(line.split())
+    return words and max(words, len(line) // 8)
 
 
 def least_runs(lines: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and name of the shortest runs with ``least`` words from each line on and up to each line."""
+    """Start, end and name of the shortest runs with ``least`` words from each line on and up to each line; none begins or ends blank."""
     n = len(lines)
-    before = np.concatenate([[0], np.cumsum(np.fromiter(map(_words, lines), np.int64, n))])
+    words = np.fromiter(map(_words, lines), np.int64, n)
+    before = np.concatenate([[0], np.cumsum(words)])
     end = np.searchsorted(before, before[:-1] + least)
     start = np.searchsorted(before, before[1:] - least, "right") - 1
     pairs = np.concatenate([np.arange(n) * (n + 1) + end, start * (n + 1) + np.arange(1, n + 1)])
-    start, end = np.divmod(np.unique(pairs[np.concatenate([end <= n, start >= 0])]), n + 1)
+    start, end = np.divmod(np.unique(pairs[np.concatenate([(end <= n) & (words > 0), (start >= 0) & (words > 0)])]), n + 1)
     length = end - start
     names = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, n)
     out, h = np.zeros(len(start), np.uint64), 1
@@ -57,6 +59,16 @@ def least_runs(lines: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np
     return start, end, out
 
 
+def _blanks(lines: list[str], gone: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of the blank lines between two lines of ``gone``."""
+    out, last = [], None
+    for i in np.flatnonzero(gone[:-1]).tolist():
+        if last is not None and i > last + 1 and not any(map(str.strip, lines[last + 1: i])):
+            out.append((last + 1, i))
+        last = i
+    return out
+
+
 def _runs(docs: DataFrame, least: int) -> DataFrame:
     arrow = pa.schema([("doc_id", pa.int64()), (_KEY, pa.int64()), ("name", pa.int64()), ("line", pa.int32()), ("end", pa.int32())])
 
@@ -76,8 +88,8 @@ def drop_repeated_runs(docs: DataFrame, least: int = 3) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines that belong to a later copy of a run of ``least`` words or more.
 
     A run is one line or several. Only repeats shorter than that in all, such
-    as a lone "Yes." or "Thank you", may stand by chance and stay; a line counts
-    as one word at least, so three short or blank lines are a run too.
+    as a lone "Yes." or "Thank you", may stand by chance and stay. Blank lines
+    count as no words: they go only where they stand between lines that go.
 
     All rows and columns stay; ``text`` loses the lines, and ``removed`` lists
     the runs taken out as (start, end) line numbers, end exclusive; a column
@@ -110,6 +122,8 @@ def drop_repeated_runs(docs: DataFrame, least: int = 3) -> DataFrame:
                     gone = np.zeros(len(lines) + 2, np.int8)
                     for cut in found:
                         gone[cut["start"] + 1: cut["end"] + 1] = 1
+                    for a, b in _blanks(lines, gone[1:]):
+                        gone[a + 1: b + 1] = 1
                     edges = np.flatnonzero(np.diff(gone)).tolist()
                     spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
                     text = "\n".join(x for x, g in zip(lines, gone[1:]) if not g)

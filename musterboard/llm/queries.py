@@ -39,7 +39,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that an earlier one has, and where they were."""
+    """Every document without the runs of lines, of three words or more, that an earlier one has, and where they were."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_runs(docs).select("doc_id", "removed", "text")
 

@@ -21,7 +21,7 @@ from musterboard.operators.components import components
 from musterboard.session import saved
 
 ROWS_PER_KEY, ROWS_PER_BLOCK = 256, 2048
-_LARGEST = float(1 << 27)  # scaled components beyond this could overflow a 64-bit score
+_LARGEST = 1 << 27  # scaled components beyond this could overflow a 64-bit score
 
 
 def usable(vector: Column) -> Column:
@@ -130,37 +130,67 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 0.001,
     return result.union(rest).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _best(k: int, block: int = 256):
+def scaled(vectors: np.ndarray, scale: int) -> np.ndarray:
+    """floor(scale * x) of every component, as 64-bit integers if all fit, else as Python's."""
+    with np.errstate(over="ignore"):
+        product = np.floor(vectors * scale)
+    if np.abs(product).max(initial=0) < 1 << 62:
+        return product.astype(np.int64)
+    exact = [int(p) if np.isfinite(p) else int(x) * scale for p, x in zip(product.ravel(), vectors.ravel())]
+    return np.array(exact, object).reshape(vectors.shape)
+
+
+def _wide_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of any size; those beyond a long count as the last long in their direction."""
+    exact = rows.astype(object) @ query.astype(object)
+    return np.array([min(max(s, -1 << 63), (1 << 63) - 1) for s in exact.tolist()], np.int64)
+
+
+def _best(k: int, scale: int, block: int = 256):
     """The k best rows of the right table for each query of the left one."""
     out = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not queries.num_rows or not rows.num_rows:
             return out.empty_table()
-        q, x = (_matrix(t.column("v"), t.num_rows, np.int64) for t in (queries, rows))
+        q, x = (scaled(_matrix(t.column("v"), t.num_rows), scale) for t in (queries, rows))
         ids, own = rows.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
-        if int(np.abs(q).max()) * int(np.abs(x).max()) * q.shape[1] < 1 << 53:
-            q, x = q.astype(np.float64), x.astype(np.float64)  # still exact, and much faster
+        wide_q, wide = (np.abs(v).max(1) > _LARGEST for v in (q, x))
+        wide_x, wide_ids, x, ids = x[wide], ids[wide], x[~wide].astype(np.int64), ids[~wide]
+        narrow = q[~wide_q]
+        if int(np.abs(narrow).max(initial=0)) * int(np.abs(x).max(initial=0)) * x.shape[1] < 1 << 53:
+            x = x.astype(np.float64)  # still exact, and much faster
         order = np.lexsort((ids, *(x[:, :12] > 0).T))  # vectors of like direction share a block
         x, ids = x[order], ids[order]
         cuts = range(0, len(x), block)
-        low, high = (np.stack([f(x[c: c + block], axis=0) for c in cuts]) for f in (np.min, np.max))
-        bounds = np.maximum(q, 0) @ high.T + np.minimum(q, 0) @ low.T
+        low, high = (np.array([f(x[c: c + block], axis=0) for c in cuts], x.dtype).reshape(-1, x.shape[1]) for f in (np.min, np.max))
+        bounds = np.zeros((len(q), len(cuts)), x.dtype)
+        narrow = narrow.astype(x.dtype)
+        bounds[~wide_q] = np.maximum(narrow, 0) @ high.T + np.minimum(narrow, 0) @ low.T
         found = []
-        for one, me, bound in zip(q, own, bounds):
-            best_id, best = ids[:0], x[:0, 0]
-            for b in np.argsort(-bound):
-                if len(best) == k and bound[b] < best[-1]:
-                    break
-                there = ids[b * block: (b + 1) * block]
-                score = x[b * block: (b + 1) * block] @ one
+        for one, me, bound, exact in zip(q, own, bounds, wide_q):
+            best_id, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+            def take(there, score):
+                nonlocal best_id, best
                 keep = there != me
                 if len(best) == k:
                     keep &= score >= best[-1]
-                best_id, best = np.concatenate([best_id, there[keep]]), np.concatenate([best, score[keep]])
-                top = np.lexsort((best_id, -best))[:k]
+                best_id, best = np.concatenate([best_id, there[keep]]), np.concatenate([best, score[keep].astype(np.int64)])
+                top = np.lexsort((best_id, ~best))[:k]  # ~ turns the order around without an overflow
                 best_id, best = best_id[top], best[top]
-            found.append((np.full(len(best), me), best_id, best.astype(np.int64)))
+
+            if len(wide_x):
+                take(wide_ids, _wide_scores(wide_x, one))
+            if exact:
+                take(ids, _wide_scores(x.astype(np.int64), one))
+                bound = bound[:0]
+            one = None if exact else one.astype(x.dtype)
+            for b in np.argsort(-bound):
+                if len(best) == k and bound[b] < best[-1]:
+                    break
+                take(ids[b * block: (b + 1) * block], x[b * block: (b + 1) * block] @ one)
+            found.append((np.full(len(best), me), best_id, best))
         return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=out)
 
     return search
@@ -172,22 +202,21 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
     Both have vec_id and embedding. Each component x counts as floor(scale * x),
     so scores are exact integers; ties go to the smaller vec_id. A query's own
     id isn't among its results; a query with fewer candidates gets all. Rows
-    take no part if they lack an id or a usable vector, or if a scaled component
-    exceeds 2**27, where scores would no longer fit 64 bits. Only vectors of one
-    length are compared. Empty tables give an empty result. Repeated rows count
-    as often as they occur.
+    take no part if they lack an id or a usable vector. Components may have any
+    size; a score beyond a long counts as the greatest or least long. Only
+    vectors of one length are compared. Empty tables give an empty result.
+    Repeated rows count as often as they occur.
     """
-    def scaled(df):
-        v = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale))
-        ok = usable(F.col("embedding")) & F.forall(F.col("embedding"), lambda x: F.abs(x.cast("double")) * scale <= _LARGEST)
-        return df.where("vec_id is not null").where(ok).select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"), F.size("embedding").alias("size"))
+    def taking_part(df):
+        v = F.col("embedding").cast("array<double>")
+        return df.where("vec_id is not null").where(usable(v)).select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"), F.size(v).alias("size"))
 
-    rows, asked = saved(scaled(vectors), "vectors"), saved(scaled(queries), "queries")
+    rows, asked = saved(taking_part(vectors), "vectors"), saved(taking_part(queries), "queries")
     shards, groups = spread(rows.count(), per_shard), spread(asked.count(), per_shard)
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
     part = lambda n, name: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(name)
     left = asked.select("*", part(groups, "asked")).select("*", every(shards, "shard")).groupBy("size", "asked", "shard")
     right = rows.select("*", part(shards, "shard")).select("*", every(groups, "asked")).groupBy("size", "asked", "shard")
-    found = left.cogroup(right).applyInArrow(_best(k), "query_id long, vec_id long, score long")
+    found = left.cogroup(right).applyInArrow(_best(k, scale), "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -97,16 +97,25 @@ def test_long_lines_repeat_alone_or_in_pairs(spark):
     assert [tuple(x) for x in got[3].removed] == [(0, 1), (2, 4)]
 
 
+def test_paragraphs_stay_apart(spark):
+    texts = [(1, "one two three four\n\n\n\nfive six seven"), (2, "here is a start\n\n\n\nand here an end"),
+             (3, "new words come first\n\none two three four\n\n\n\nfive six seven\n\nand then some more")]
+    got = {r.doc_id: r for r in lines.drop_repeated_runs(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [got[i].text for i in (1, 2, 3)] == [texts[0][1], texts[1][1], "new words come first\n\n\nand then some more"]
+    assert [tuple(x) for x in got[3].removed] == [(2, 7)]
+
+
 def test_least_runs_join_to_every_repeated_run():
-    """A line is in a run that holds enough inside a stretch exactly if the stretch holds enough."""
+    """The runs inside a stretch cover all of it but blank edges if it holds enough words, and nothing if not."""
     r = random.Random(6)
     text = [" ".join("x" * r.randrange(0, 5)) for _ in range(40)]
     start, end, names = lines.least_runs(text, 7)
-    size = [max(1, len(x.split())) for x in text]
+    size = [len(x.split()) for x in text]
     for a in range(40):
         for b in range(a + 1, 41):
             inside = {i for s, e in zip(start, end) if a <= s and e <= b for i in range(s, e)}
-            assert inside == (set(range(a, b)) if sum(size[a:b]) >= 7 else set())
+            full = [i for i in range(a, b) if size[i]]
+            assert inside == (set(range(full[0], full[-1] + 1)) if sum(size[a:b]) >= 7 else set())
     assert len(set(names)) == len({tuple(text[s:e]) for s, e in zip(start, end)})
 
 
@@ -257,3 +266,28 @@ def test_bare_random_keys_of_one_case(spark, signs, size):
     texts = [(i, "see " + "".join(r.choices(signs, k=size)) + " there") for i in range(40)]
     got = secrets.find_secrets(spark.createDataFrame([*texts, (99, "see " + "a1" * 32)], "doc_id long, text string")).collect()
     assert {r.doc_id for r in got if [tuple(s) for s in r.spans] == [("random", 4, 4 + size)]} == set(range(40))
+
+
+def spans_by_form(text):
+    """What Python's own regular expressions find, by start and then kind."""
+    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[2]) >= 12]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    found += [(m.start(), 2, "hex", m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 16]
+    return [(kind, a, b) for a, _, kind, b in sorted(found)]
+
+
+def test_secrets_by_form_equal_plain_expressions_in_texts_of_any_length(spark):
+    # All of these are strings made up for the test.
+    r = random.Random(21)
+    word = lambda: r.choice([f"{r.getrandbits(64):016x}", "AKIA" + "".join(r.choices("ABCDEF234567", k=r.randint(12, 18))), "é🙂", "plain", "deadbeef",
+                             r.choice(["Password", "api_key", "TOKEN"]) + r.choice(["=", ": ", "' = '"]) + "".join(r.choices("abcXYZ019_-", k=r.randint(8, 30)))])
+    texts = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([0, 1, 5, 127, 128, 129, 300, 60_000])]
+    docs = spark.createDataFrame([(*t, 5, "x") for t in [*texts, texts[3]]], "doc_id long, text string, row int, known string")
+    got = secrets.find_secrets(docs).collect()
+    assert len(got) == 9
+    for row in got:
+        assert [tuple(s) for s in row.spans if s.kind != "random"] == spans_by_form(texts[row.doc_id][1])
+        ends = 0
+        for s in row.spans:  # those found by randomness lie between the others
+            assert s.kind != "random" or s.start >= ends
+            ends = max(ends, s.end)

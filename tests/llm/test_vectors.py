@@ -1,5 +1,7 @@
 """Embedding search against all pairs, on small made-up vectors."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -51,3 +53,16 @@ def test_top_products_equal_a_full_scan(spark, rows):
     got = vectors.top_products(df, df.where("vec_id % 100 = 0 or vec_id > 1006"), per_shard=64)
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert vectors.top_products(df.limit(0), df).count() == 0
+
+
+def test_top_products_of_components_of_any_size(spark, rows):
+    many = rows[:300] + [(2000, [2e5] * 16), (2001, [-3e9] + [1.0] * 15), (2002, [1e300] * 16), (2003, [-1e300] + [0.0] * 15), (2100, [1.7e308] * 16)]
+    exact = [(i, [math.floor(1024 * x) if abs(x) < 1e290 else int(x) * 1024 for x in v]) for i, v in many]
+    want = []
+    for i, v in exact:
+        if i % 100 == 0:
+            score = [(min(max(sum(a * b for a, b in zip(v, w)), -1 << 63), (1 << 63) - 1), j) for j, w in exact if j != i]
+            want += [(i, *x) for x in sorted((-s, j) for s, j in score)[:10]]
+    df = spark.createDataFrame(many, "vec_id long, embedding array<double>")
+    got = vectors.top_products(df, df.where("vec_id % 100 = 0"), per_shard=64)
+    assert sorted((r.query_id, -r.score, r.vec_id) for r in got.collect()) == sorted(want)
