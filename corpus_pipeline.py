@@ -19,8 +19,9 @@ from musterboard.session import saved
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, least_score: float = 0.5) -> DataFrame:
     """Documents in a language learned from the labelled ones; a missing label is filled in.
 
-    Texts without a letter go, and so do those whose best language is less
-    likely than ``least_score``.
+    Null texts and those without a letter go, and so do those whose best
+    language is less likely than ``least_score``. Repeated rows are treated
+    alike. An empty table stays empty.
     """
     found = language.identify(docs.withColumnRenamed("lang", "__lang"), language.fit_languages(docs))
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least_score))
@@ -28,20 +29,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, leas
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the runs of lines that an earlier one has; those with nothing else go."""
+    """Documents without the runs of lines that an earlier one has; those with nothing else go.
+
+    Texts without a repeated run stay as they are, empty and null ones too.
+    """
     left = lines.drop_repeated_runs(docs)
     left = left.where((F.size("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the least id, of each group that shares three quarters of its word shingles."""
+    """One document, the one with the least id, of each group that shares three quarters of its word shingles.
+
+    Rows that repeat both id and text are one document. Those without an id
+    stay, as do texts without words.
+    """
     groups = jaccard.similar_texts(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    heads = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    return heads.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources uses them, sorted by training position."""
+    """Documents as often as the mix of sources uses them, sorted by training position.
+
+    Texts without words come as often as their neighbours. A null source counts
+    as one more source.
+    """
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "source", "text"))
     sizes = keyed.select(F.col("__key").alias("doc_id"), "source", word_count(F.col("text")).alias("size")).dropDuplicates(["doc_id"])
     plan = mixing.mix_sources(saved(sizes, "document-sizes")).select(F.col("doc_id").alias("__key"), F.explode("positions").alias("__position"))
@@ -49,7 +62,7 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Byte-pair ids of every document, and whether they decode to its text exactly."""
+    """Byte-pair ids of every document, and whether they decode to its text exactly; null and empty texts have none."""
     coded = byte_pairs.encode_text(docs.select("doc_id", "source", "lang", "text"), decoded="decoded")
     exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return coded.select("doc_id", "source", "lang", byte_pairs.n_ids("ids").alias("n_tokens"), "ids", exact.alias("exact"))
