@@ -27,7 +27,7 @@ from musterboard.llm.word_automaton import byte_signs
 from musterboard.session import saved
 
 LANE = 256  # tokens between two places where a long text enters the vector
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 
 
 def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray, lane: int = LANE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,7 +63,7 @@ class TwoTokenizers:
     def __init__(self, vocabulary: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = TextEncoder(vocabulary, known_words=200_000), SentencePieceProcessor(model_proto=model)
+        self.a, self.b = TextEncoder(vocabulary, known_words=300_000), SentencePieceProcessor(model_proto=model)
         signs = {ord(sign): chr(b) for sign, b in byte_signs().items()}
         names = [self.a.tokenizer.id_to_token(i) or "" for i in range(self.a.tokenizer.get_vocab_size())]
         self.bytes_a = [n.translate(signs).encode("latin-1", "replace") for n in names]
