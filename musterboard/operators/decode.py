@@ -68,9 +68,12 @@ def _form(values: Column, block: str, action: str | None = None) -> Column:
     return F.try_element_at(F.try_element_at(values, F.lit(block)), F.lit(action or block))
 
 
-def decode_rows(interactions: DataFrame) -> DataFrame:
+def decode_rows(interactions: DataFrame, venue_fields: bool = False) -> DataFrame:
     """Decode every archive row (repeats included) into command fields and a reason.
 
+    Clicks with a reason have no fields; with ``venue_fields``, add-venue
+    clicks that lack some keep the others.
+
     Work is staged (parse, then pick raw fields, then type them) so that each
     projection stays small enough for whole-stage code generation.
     """
@@ -141,12 +144,15 @@ def decode_rows(interactions: DataFrame) -> DataFrame:
                      | c("_n_date").isNull() | c("_n_time").isNull())
                .when(is_["add_rule"], c("_r_name").isNull() | c("_r_day").isNull() | c("_rs_date").isNull()
                      | c("_rs_time").isNull())
+               .when(is_["add_venue"], c("_v_id").isNull() | c("_v_name").isNull() | c("_v_loc").isNull())
                .otherwise(F.lit(False)))
     reason = (F.when(c("_aid").isNull(), F.lit("malformed"))
               .when(cmd.isNull(), F.lit("not_a_command"))
               .when(missing, F.lit("bad_field")))
     with_reason = typed.withColumn("reason", reason)
     ok = c("reason").isNull()
+    if venue_fields:
+        ok = ok | (cmd == "add_venue")
 
     def pick(*pairs):
         expr = None
@@ -173,13 +179,13 @@ def decode_rows(interactions: DataFrame) -> DataFrame:
         "reason")
 
 
-def decode_interactions(interactions: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """One decoded row per distinct seq; received_at is the earliest delivery.
+def decode_interactions(interactions: DataFrame, keep_payload: bool = False, venue_fields: bool = False) -> DataFrame:
+    """One decoded row per distinct seq; received_at is the earliest delivery. ``venue_fields`` as in ``decode_rows``.
 
     With ``keep_payload`` the raw payload of malformed and bad_field clicks is
     kept (for quarantine); decoded clicks never carry their payload.
     """
-    rows = decode_rows(interactions)
+    rows = decode_rows(interactions, venue_fields)
     carried = [c for c in DECODED_COLUMNS if c not in ("seq", "received_at")] + ["user_id"]
     if keep_payload:
         rows = rows.withColumn("payload", F.when(F.col("reason").isin("malformed", "bad_field"), F.col("payload")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from musterboard.functions.times import norm_time
 from musterboard.operators.common import as_date, distinct_slots
 from musterboard.operators.lookups import member_names
+from musterboard.session import saved
 
 PRIOR_WEIGHT = 20.0
 
@@ -29,23 +30,25 @@ def _rate(df: DataFrame, keys: list[str], name: str, prior: float) -> DataFrame:
                     .alias(name), F.log1p("_n").alias(f"{name}_support")))
 
 
-def slot_fill_model(slots: DataFrame, venues: DataFrame, train_before, score_from, score_to) -> DataFrame:
-    """Probability that each slot dated in [score_from, score_to] finds a leader.
+def fit_fill_model(slots: DataFrame, venues: DataFrame, train_before):
+    """Learn from slots dated before ``train_before`` which find a leader; returns a function that scores slots.
 
-    Trained on slots dated before ``train_before``. Features: smoothed past fill
-    rates of the venue, venue and weekday, venue and time, region, and of the
-    venue over the last eight weeks of training; distinct past leaders of the
-    venue; weekday; hour; recurring flag; whether the venue is registered.
-    Scored slots contribute no leader or qualifier information.
+    Features: smoothed past fill rates of the venue, venue and weekday, venue
+    and time, region, and of the venue over the last eight weeks of training;
+    distinct past leaders of the venue; weekday; hour; recurring flag; whether
+    the venue is registered. Scored slots contribute no leader or qualifier
+    information.
     """
-    train_before, score_from, score_to = as_date(train_before), as_date(score_from), as_date(score_to)
-    s = (distinct_slots(slots)
-         .select("region_schema", "ao_channel_id", "event_date", "event_time", "event_recurring",
-                 F.col("q_pax_id").isNotNull().cast("double").alias("label"), "q_pax_id")
-         .withColumn("nt", norm_time("event_time"))
-         .withColumn("wd", F.weekday("event_date"))
-         .withColumn("hour", F.coalesce(F.substring("nt", 1, 2).cast("double"), F.lit(6.0))))
-    train = s.where(F.col("event_date") < F.lit(train_before)).checkpoint()
+    train_before = as_date(train_before)
+
+    def prepared(some: DataFrame) -> DataFrame:
+        return (some.select("region_schema", "ao_channel_id", "event_date", "event_time", "event_recurring",
+                            F.col("q_pax_id").isNotNull().cast("double").alias("label"), "q_pax_id")
+                .withColumn("nt", norm_time("event_time"))
+                .withColumn("wd", F.weekday("event_date"))
+                .withColumn("hour", F.coalesce(F.substring("nt", 1, 2).cast("double"), F.lit(6.0))))
+
+    train = saved(prepared(distinct_slots(slots).where(F.col("event_date") < F.lit(train_before))), "training-slots")
     prior = train.agg(F.avg("label")).first()[0] or 0.5
     recent = train.where(F.col("event_date") >= F.lit(train_before - dt.timedelta(days=56)))
     feats = [
@@ -73,10 +76,33 @@ def slot_fill_model(slots: DataFrame, venues: DataFrame, train_before, score_fro
                "recent_rate_support", "venue_leaders", "known_venue", "hour", "recurring"] + [f"wd_{i}" for i in range(7)]
     assembler = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(featurize(train)))
-    scored = s.where((F.col("event_date") >= F.lit(score_from)) & (F.col("event_date") <= F.lit(score_to)))
-    pred = model.transform(assembler.transform(featurize(scored.withColumn("label", F.lit(0.0)))))
-    return pred.select("ao_channel_id", "event_date", "event_time",
-                       vector_to_array("probability")[1].cast("double").alias("p_filled"))
+
+    def score(some: DataFrame) -> DataFrame:
+        pred = model.transform(assembler.transform(featurize(prepared(some).withColumn("label", F.lit(0.0)))))
+        return pred.select("ao_channel_id", "event_date", "event_time", vector_to_array("probability")[1].cast("double").alias("p_filled"))
+
+    return score
+
+
+def slots_between(slots: DataFrame, first, last) -> DataFrame:
+    return distinct_slots(slots).where(F.col("event_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
+
+
+def slot_fill_model(slots: DataFrame, venues: DataFrame, train_before, score_from, score_to) -> DataFrame:
+    """Probability that each slot dated in [score_from, score_to] finds a leader."""
+    return fit_fill_model(slots, venues, train_before)(slots_between(slots, score_from, score_to))
+
+
+def leakage_check(score, slots: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Whether ``score`` gives ``slots`` other probabilities once their leaders and qualifiers are hidden.
+
+    A model that predicts who finds a leader must not see the outcome; ``leaks``
+    is true where it does.
+    """
+    hidden = {c: F.lit(None).cast("string") for c in ("q_pax_id", "q_pax_name", "event_special")}
+    key = ["ao_channel_id", "event_date", "event_time"]
+    blind = score(slots.withColumns(hidden).distinct()).withColumnRenamed("p_filled", "p_blind")
+    return score(slots).join(blind, key).select(*key, "p_filled", "p_blind", (F.abs(F.col("p_filled") - F.col("p_blind")) > tolerance).alias("leaks"))
 
 
 def suggest_leaders(slots: DataFrame, venues: DataFrame, members: DataFrame, as_of, days: int = 28,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterboard.functions.times import monday_of, norm_time, utc_date, weekday_name
-from musterboard.operators.common import as_date, distinct_slots
+from musterboard.operators.common import as_date, distinct_slots, lit_date
 from musterboard.operators.lookups import member_names
 
 FIRST_LEAD = "First Lead"
@@ -196,3 +196,21 @@ def heavy_actors(interactions: DataFrame, min_share: float = 0.05) -> DataFrame:
             .withColumn("share", (F.col("est_clicks") / F.col("total")).cast("double"))
             .where(F.col("share") >= min_share)
             .select("region_schema", "user_id", "est_clicks", "share"))
+
+
+def leader_retention(slots: DataFrame, as_of) -> DataFrame:
+    """How many of the members who first led in a month lead again in each later month, per region.
+
+    Every cohort has a row for each month up to that of ``as_of``, also for
+    those in which none of its members led.
+    """
+    led = slots.where(F.col("q_pax_id").isNotNull() & (F.col("event_date") <= lit_date(as_of)))
+    months = led.groupBy("region_schema", "q_pax_id").agg(F.collect_set(F.trunc("event_date", "month")).alias("months")).withColumn("cohort_month", F.array_min("months"))
+    offset = lambda month: F.months_between(month, F.col("cohort_month")).cast("int")
+    cohorts = months.groupBy("region_schema", "cohort_month").agg(F.count("*").alias("cohort_size"))
+    grid = cohorts.withColumn("month_offset", F.explode(F.sequence(F.lit(0), offset(F.trunc(lit_date(as_of), "month")))))
+    active = months.select("region_schema", "cohort_month", F.explode("months").alias("month")).groupBy(
+        "region_schema", "cohort_month", offset(F.col("month")).alias("month_offset")).agg(F.count("*").alias("n"))
+    n_active = F.coalesce("n", F.lit(0)).cast("long")
+    return grid.join(active, ["region_schema", "cohort_month", "month_offset"], "left").select(
+        "region_schema", "cohort_month", "month_offset", "cohort_size", n_active.alias("n_active"), (n_active / F.col("cohort_size")).alias("retention"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterboard.operators import changes, decode, lookups, reports
+from musterboard.operators import calendar, changes, decode, lookups, reports, sessions
 from musterboard.operators.replay import Replay, replay_commands
-from musterboard.session import new_work_dir
+from musterboard.session import new_work_dir, saved
 from musterboard.sources.tables import SCHEMAS, SLOT_COLUMNS, Tables
 from musterboard.sources.versions import read_current, write_version
 
@@ -64,6 +64,11 @@ def member_click_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.member_click_activity(decoded(spark, data_dir))
 
 
+def signup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's clicks grouped into visits, with the claims made and the time to the first."""
+    return sessions.signup_sessions(decoded(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks that reached the archive more than five minutes late."""
     return reports.late_arrival_report(Tables(spark, data_dir).interactions)
@@ -148,7 +153,8 @@ def add_venue_requests(spark: SparkSession, data_dir: str, out_root: str | None
     """Register venues from add-venue clicks; writes outcomes and the new venue table, returns it."""
     t = Tables(spark, data_dir)
     root = out_root or new_work_dir(spark, "venues")
-    out = changes.add_venue_outcomes(commands_of(spark, data_dir, "add_venue"), t.venues)
+    requests = decode.decode_interactions(t.interactions, venue_fields=True).where(F.col("command") == "add_venue")
+    out = changes.add_venue_outcomes(requests, t.venues)
     write_version(out, f"{root}/outcomes")
     stored = read_current(spark, f"{root}/outcomes")
     write_version(changes.apply_add_venues(t.venues, stored), f"{root}/venues")
@@ -191,3 +197,33 @@ def command_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     o = replay(spark, data_dir).outcomes
     return (o.groupBy("region_schema", utc_date("action_ts").alias("action_day"), "command", "outcome")
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def _replayed_calendar(spark: SparkSession, data_dir: str) -> tuple[calendar.Calendar, DataFrame, Tables]:
+    t = Tables(spark, data_dir)
+    clicks = saved(decode.decode_interactions(t.interactions, venue_fields=True).where(F.col("command").isNotNull()), "decoded-clicks")
+    return calendar.replay_calendar(t.slots, clicks, t.venues, t.weekly_rules, t.members), clicks, t
+
+
+def replay_calendar(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply every click that changes data, new venues and rules included, in click order.
+
+    Writes the venues, weekly_rules and slots tables and one outcome per
+    command; returns the slots.
+    """
+    root = out_root or new_work_dir(spark, "calendar")
+    done, _, _ = _replayed_calendar(spark, data_dir)
+    for name, table in (("venues", done.venues), ("weekly_rules", done.weekly_rules), ("outcomes", done.outcomes), ("slots", done.slots)):
+        write_version(table, f"{root}/{name}")
+    return read_current(spark, f"{root}/slots", SCHEMAS["slots"]).select(*SLOT_COLUMNS)
+
+
+def click_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmation that a member reads after each click that changed the calendar."""
+    done, clicks, t = _replayed_calendar(spark, data_dir)
+    return calendar.click_replies(done, clicks, t.members)
+
+
+def slot_leader_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who led each slot from when to when, for slots whose leader changed in the click log."""
+    return calendar.leader_history(replay(spark, data_dir))

@@ -129,6 +129,11 @@ def leader_leaderboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return reports.leader_leaderboard(t.slots, t.members, as_of)
 
 
+def leader_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many members of each first-lead cohort lead again in later months, per region."""
+    return reports.leader_retention(Tables(spark, data_dir).slots, as_of)
+
+
 def first_time_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's first led slot and first-lead marks."""
     return reports.first_time_leaders(Tables(spark, data_dir).slots)
@@ -149,12 +154,19 @@ def slot_fill_model(spark: SparkSession, data_dir: str, train_before="2025-12-01
                     score_to=DEFAULT_AS_OF) -> DataFrame:
     """Fill probability of recent slots from a model trained on older ones."""
     from musterboard.operators import learning
-    from musterboard.session import work_root
-    work_root(spark)
     t = Tables(spark, data_dir)
     return learning.slot_fill_model(t.slots, t.venues, train_before, score_from, score_to)
 
 
+def slot_fill_leakage_check(spark: SparkSession, data_dir: str, train_before="2025-12-01", score_from="2025-12-01",
+                            score_to=DEFAULT_AS_OF) -> DataFrame:
+    """Fill probabilities of recent slots as they are and with the outcome hidden, which must not differ."""
+    from musterboard.operators import learning
+    t = Tables(spark, data_dir)
+    score = learning.fit_fill_model(t.slots, t.venues, train_before)
+    return learning.leakage_check(score, learning.slots_between(t.slots, score_from, score_to))
+
+
 def suggest_leaders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Likely leaders for each open slot of the next four weeks."""
     from musterboard.operators import learning
