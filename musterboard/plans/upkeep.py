@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from musterboard import DEFAULT_AS_OF
 from musterboard.operators import changes, conform, recurrence, reports
 from musterboard.session import new_work_dir
-from musterboard.sources.tables import SCHEMAS, SLOT_COLUMNS, Tables
-from musterboard.sources.versions import read_current, write_version
+from musterboard.sources.tables import SCHEMAS, SLOT_COLUMNS, Tables, table_path
+from musterboard.sources.versions import append_version, publish_version, read_current, write_version
 
 
 def add_rule_requests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
@@ -25,8 +25,8 @@ def add_rule_requests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     write_version(outcomes, f"{root}/outcomes")
     write_version(added_slots, f"{root}/added_slots")
     added = read_current(spark, f"{root}/added_slots")
-    write_version(t.weekly_rules.unionByName(added_rules), f"{root}/weekly_rules")
-    write_version(t.slots.unionByName(added.select(*SLOT_COLUMNS)), f"{root}/slots")
+    append_version(added_rules, f"{root}/weekly_rules", to=[table_path(data_dir, "weekly_rules")])
+    append_version(added.select(*SLOT_COLUMNS), f"{root}/slots", to=[table_path(data_dir, "slots")])
     return added
 
 
@@ -34,10 +34,9 @@ def roll_rule_horizon(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, o
     """Add open slots so every stored rule reaches a year past as_of; returns the added slots."""
     t = Tables(spark, data_dir)
     root = out_root or new_work_dir(spark, "horizon")
-    write_version(recurrence.roll_rule_horizon(t.weekly_rules, t.slots, as_of), f"{root}/added_slots")
-    added = read_current(spark, f"{root}/added_slots", SCHEMAS["slots"])
-    write_version(t.slots.unionByName(added), f"{root}/slots")
-    return added
+    version = write_version(recurrence.roll_rule_horizon(t.weekly_rules, t.slots, as_of), f"{root}/added_slots")
+    publish_version(spark, f"{root}/slots", [table_path(data_dir, "slots"), f"{root}/added_slots/{version}"])
+    return read_current(spark, f"{root}/added_slots", SCHEMAS["slots"])
 
 
 def derive_direct_links(spark: SparkSession, data_dir: str) -> DataFrame:
