@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from musterboard.llm.common import small_batches, spread
 from musterboard.llm.pieces import portions
-from musterboard.llm.words import run_hashes, word_hashes
+from musterboard.llm.words import mixed, run_hashes, word_hashes
 from musterboard.operators.components import components
 from musterboard.session import saved
 
@@ -42,15 +42,20 @@ def _wide(raw: bytes) -> np.ndarray:
     return np.pad(cells, ((0, 0), (0, 8 - _KEEP_BYTES))).view("<u8").reshape(-1)
 
 
-def shingle_sets(texts: list[str], n: int) -> list[np.ndarray]:
-    """Each text's distinct n-word shingles as sorted 48-bit hashes; a shorter text is one shingle, one without words none."""
+def shingle_sets(texts: list[str], n: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's distinct n-word shingles as sorted 48-bit hashes, and a 64-bit hash of the whole set.
+
+    A shorter text is one shingle, one without words none.
+    """
     words, at = word_hashes(texts)
     runs = run_hashes(words, n)
-    out = []
-    for a, b in zip(at[:-1], at[1:]):
-        found = runs[a: b - n + 1] if b - a >= n else run_hashes(words[a:b], b - a) if b > a else runs[:0]
-        out.append(np.unique(found >> np.uint64(64 - 8 * _KEEP_BYTES)))
-    return out
+    out, whole = [], np.zeros(len(texts), np.uint64)
+    for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
+        found = np.unique(runs[a: b - n + 1] if b - a >= n else run_hashes(words[a:b], b - a) if b > a else runs[:0])
+        whole[i] = mixed(found).sum(dtype=np.uint64)
+        found >>= np.uint64(64 - 8 * _KEEP_BYTES)  # still in order
+        out.append(found[np.diff(found, prepend=~found[:1]) != 0])
+    return out, whole
 
 
 def _segments(docs: DataFrame, n: int, fragments: int) -> DataFrame:
@@ -68,9 +73,9 @@ def _segments(docs: DataFrame, n: int, fragments: int) -> DataFrame:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in portions(texts):
                 number += 1
-                sets = shingle_sets(texts[a:b], n)
-                first: dict[bytes, int] = {}
-                copy_of = [first.setdefault(s.tobytes(), i) if len(s) else i for i, s in enumerate(sets)]
+                sets, whole = shingle_sets(texts[a:b], n)
+                first: dict[tuple, int] = {}
+                copy_of = [first.setdefault((len(s), w), i) if len(s) else i for i, (s, w) in enumerate(zip(sets, whole.tolist()))]
                 sent = [s if copy_of[i] == i else s[:0] for i, s in enumerate(sets)]
                 flat = np.concatenate(sent)
                 owner = np.repeat(np.arange(len(sent)), [len(s) for s in sent])
@@ -80,7 +85,7 @@ def _segments(docs: DataFrame, n: int, fragments: int) -> DataFrame:
                 times = np.diff(starts, append=len(flat))
                 common = np.repeat(times > 1, times)
                 about = (np.array(ids[a:b], "<i8").tobytes(),
-                         np.array([[len(s), c] for s, c in zip(sets, copy_of)], "<i4").tobytes(),
+                         np.array([[len(s), c, w] for s, c, w in zip(sets, copy_of, whole.view(np.int64).tolist())], "<i8").tobytes(),
                          np.concatenate([times[times > 1], owner[common]]).astype("<u4").tobytes(), _narrow(flat[starts[times > 1]]))
                 rows = [(-1 - number % fragments, number, *about)]
                 flat, owner = flat[starts], np.where(times > 1, len(sent), owner[starts])  # the last owner stands for several
@@ -90,7 +95,7 @@ def _segments(docs: DataFrame, n: int, fragments: int) -> DataFrame:
                 cuts = np.flatnonzero(np.diff(place, prepend=np.uint64(fragments)))
                 for c, d in zip(cuts, [*cuts[1:], len(flat)]):
                     several = times[c:d][owner[c:d] == len(sent)].astype("<u4")
-                    rows.append((int(place[c]), number, b"", several.tobytes(), np.bincount(owner[c:d], minlength=len(sent) + 1).astype("<u4").tobytes(), _narrow(flat[c:d])))
+                    rows.append((int(place[c]), number, b"", several.tobytes(), owner[c:d].astype("<u2").tobytes(), _narrow(flat[c:d])))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), _SEGMENT_ARROW.types)], schema=_SEGMENT_ARROW)
 
     return docs.mapInArrow(cut, _SEGMENTS)
@@ -112,8 +117,7 @@ def _shared_in_fragment(table: pa.Table) -> pa.Table:
         n = often[at: at + len(part)]
         at += len(part)
         if (keep := n > 1).any():
-            counts = np.frombuffer(r["counts"], "<u4")
-            owner = np.repeat(np.arange(len(counts), dtype="<u4"), counts)[keep]
+            owner = np.frombuffer(r["counts"], "<u2")[keep]
             out.append((r["fragment"], r["batch"], owner.tobytes(), np.minimum(n[keep], 0xFFFFFFFF).astype("<u4").tobytes(), b"", _narrow(part[keep])))
     return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), _SEGMENT_ARROW.types)] if out else
                                 [pa.array([], t) for t in _SEGMENT_ARROW.types], schema=_SEGMENT_ARROW)
@@ -130,10 +134,10 @@ def _sets_of_batch(percent: int):
         rows = table.to_pylist()
         about = next(r for r in rows if r["fragment"] < 0)
         ids = np.frombuffer(about["docs"], "<i8").tolist()
-        sizes = np.frombuffer(about["sizes"], "<i4").reshape(-1, 2)
+        sizes = np.frombuffer(about["sizes"], "<i8").reshape(-1, 3)
         rest = [r for r in rows if r["fragment"] >= 0]
         none = np.zeros(0, np.uint64)
-        owner = np.concatenate([none, *[np.frombuffer(r["docs"], "<u4") for r in rest]]).astype(np.int64)
+        owner = np.concatenate([none, *[np.frombuffer(r["docs"], "<u2") for r in rest]]).astype(np.int64)
         often = np.concatenate([none, *[np.frombuffer(r["sizes"], "<u4") for r in rest]])
         token = np.concatenate([none, *[_wide(r["shingles"]) for r in rest]])
         # Hand each shingle that several texts of the batch hold back to them.
@@ -145,14 +149,13 @@ def _sets_of_batch(percent: int):
         order = np.lexsort((token, often, owner))
         token, cuts = token[order].astype(np.int64), np.searchsorted(owner[order], np.arange(len(ids) + 1))
         out = []
-        for i, (n, copy_of) in enumerate(sizes.tolist()):
+        for i, (n, copy_of, whole) in enumerate(sizes.tolist()):
             own = token[cuts[i]: cuts[i + 1]]
             least = -(-percent * n // 100)  # shingles that any partner must share
             if copy_of != i or len(own) < max(1, least):
                 out.append((ids[i], n, ids[copy_of], None, 0, 0, None))
             else:
-                digest = int(np.bitwise_xor.reduce((own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (own.astype(np.uint64) >> np.uint64(7))).view(np.int64)) if len(own) == n else None
-                out.append((ids[i], n, ids[i], digest, len(own), len(own) - least + 1, own))
+                out.append((ids[i], n, ids[i], whole if len(own) == n else None, len(own), len(own) - least + 1, own))
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), _SET_ARROW.types)], schema=_SET_ARROW)
 
     return gather
@@ -190,6 +193,11 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
     work = sets.where("tokens is not null").join(heads.select("digest", "n_shingles", "head"), ["digest", "n_shingles"], "left").where("head is null or head = doc_id")
     work = saved(work.select("doc_id", "n_shingles", "shared", "first_n", "tokens"), "shingle-sets")
 
+    # Different texts that seem to share all they have do so by chance: equal sets have been put together by their long hash.
+    def linked(pairs):
+        chance = (F.col("common") == F.col("na")) & (F.col("common") == F.col("nb"))
+        return pairs.where(enough(F.col("common"), F.col("na") + F.col("nb")) & ~chance).select("a", "b")
+
     def enough(common, sizes):
         return F.lit(100 + percent) * common >= F.lit(percent) * sizes
 
@@ -199,7 +207,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
     rare = saved(rare.join(centres, "token"), "rare-shingles")
     first = rare.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     tried = saved(_overlaps(first, work), "overlaps")
-    links = tried.where(enough(F.col("common"), F.col("na") + F.col("nb"))).select("a", "b")
+    links = linked(tried)
 
     # Texts that share a rare shingle and are still apart; most groups have none left. What two of them
     # have in common lies inside their centre or outside it, and neither part exceeds the smaller text's.
@@ -219,7 +227,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
                     & enough(F.least(most, "x.n_shingles", "y.n_shingles"), F.col("x.n_shingles") + F.col("y.n_shingles"))
                     & (F.col("x.token") == meeting))
     second = second.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = _overlaps(second, work).where(enough(F.col("common"), F.col("na") + F.col("nb"))).select("a", "b")
+    more = linked(_overlaps(second, work))
     group = components(links.union(more).union(same.toDF("a", "b")))
     return sets.select("doc_id", "n_shingles").join(group, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
