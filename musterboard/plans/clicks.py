@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterboard.operators import calendar, changes, decode, lookups, reports, sessions
+from musterboard.operators import calendar, changes, decode, feed, lookups, reports, sessions
 from musterboard.operators.replay import Replay, replay_commands
 from musterboard.session import new_work_dir, saved
 from musterboard.sources.tables import SCHEMAS, SLOT_COLUMNS, Tables
@@ -227,3 +227,9 @@ def click_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_leader_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who led each slot from when to when, for slots whose leader changed in the click log."""
     return calendar.leader_history(replay(spark, data_dir))
+
+
+def slot_change_feed(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every change that clicks made to the slot table, stored so that any earlier state can be restored."""
+    done, _, t = _replayed_calendar(spark, data_dir)
+    return feed.store_feed(feed.slot_change_feed(done.replay, t.slots), f"{out_root or new_work_dir(spark, 'feed')}/feed")

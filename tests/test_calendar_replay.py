@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from musterboard.operators import calendar
+from musterboard.operators import calendar, feed
 from musterboard.operators.decode import DECODED_COLUMNS
 from musterboard.operators.replay import replay_commands
 from musterboard.plans import clicks
 from musterboard.sources.tables import SCHEMAS, SLOT_COLUMNS, Tables
-from musterboard.sources.versions import read_current
+from musterboard.sources.versions import current_version, read_current, version_parts
 
 DAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 CLICK = ("seq long, region_schema string, actor_id string, action_ts timestamp, received_at timestamp, command string, venue_id string, venue_name string, event_date date, "
@@ -183,3 +183,36 @@ def test_leader_history_follows_slots_through_moves(spark, small):
     for rows in spells.values():
         assert [r.spell for r in rows] == list(range(1, len(rows) + 1))
         assert [(r.to_seq, r.to_ts) for r in rows] == [(r.from_seq, r.from_ts) for r in rows[1:]] + [(None, None)]
+
+
+def test_the_feed_restores_any_state(spark, small, scratch):
+    log = made_up_clicks(spark, 5)
+    replayed = lambda clicks: calendar.replay_calendar(small["slots"], clicks, small["venues"], small["weekly_rules"], small["members"])
+    early, late = log.where("seq < 900"), log
+    first = feed.store_feed(feed.slot_change_feed(replayed(early).replay, small["slots"]), scratch, block=100)
+    old_parts = version_parts(spark, scratch, current_version(spark, scratch))
+    stored = feed.store_feed(feed.slot_change_feed(replayed(late).replay, small["slots"]), scratch, block=100)
+    assert set(old_parts) < set(version_parts(spark, scratch, current_version(spark, scratch)))  # only the last block is new
+    assert first.count() == stored.where("seq < 900").count()
+    assert feed.store_feed(stored, scratch, block=100).count() == stored.count() and len(version_parts(spark, scratch, current_version(spark, scratch))) >= len(old_parts)
+
+    slots, venues, rules = ([r.asDict() for r in small[n].distinct().collect()] for n in ("slots", "venues", "weekly_rules"))
+    commands = sorted((r.asDict() for r in log.collect()), key=lambda c: c["seq"])
+    start, rows = {tuple(s[c] for c in feed.KEY): tuple(s[c] for c in SLOT_COLUMNS) for s in slots}, stored.collect()
+    changed = {}
+    for r in rows:
+        changed.setdefault(r.seq, []).append(r)
+    assert len({(r.seq, *(r[c] for c in feed.KEY)) for r in rows}) == len(rows) and {r.change for r in rows} == {"insert", "update", "delete"}
+    for i, c in enumerate(commands):
+        one_at_a_time(slots, venues, rules, {"U1": "one", "U2": "Two"}, [c])
+        for r in sorted(changed.get(c["seq"], []), key=lambda r: r.change):  # deletes before inserts
+            key = tuple(r[n] for n in feed.KEY)
+            assert (key in start) == (r.change != "insert")
+            if r.change == "delete":
+                del start[key]
+            else:
+                assert start.get(key) != (row := tuple(r[n] for n in SLOT_COLUMNS))
+                start[key] = row
+        assert sorted(start.values(), key=repr) == plain(slots, SLOT_COLUMNS)
+        if i == 120:
+            assert plain(feed.slots_at(small["slots"], stored, c["seq"]).collect(), SLOT_COLUMNS) == plain(slots, SLOT_COLUMNS)
