@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from musterboard.llm.common import small_batches
 from musterboard.llm.pieces import TextEncoder, portions
 from musterboard.llm.token_files import tokenizer_text
-from musterboard.llm.word_automaton import byte_signs
 from musterboard.session import saved
 
 LANE = 256  # tokens between two places where a long text enters the vector
-BATCH_CHARS = 500_000
+BATCH_CHARS = 250_000
 
 
 def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray, lane: int = LANE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,13 +62,12 @@ class TwoTokenizers:
     def __init__(self, vocabulary: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = TextEncoder(vocabulary, known_words=300_000), SentencePieceProcessor(model_proto=model)
-        signs = {ord(sign): chr(b) for sign, b in byte_signs().items()}
+        self.a, self.b = TextEncoder(vocabulary, known_words=120_000), SentencePieceProcessor(model_proto=model)
         names = [self.a.tokenizer.id_to_token(i) or "" for i in range(self.a.tokenizer.get_vocab_size())]
-        self.bytes_a = [n.translate(signs).encode("latin-1", "replace") for n in names]
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
-        self.width_a, self.width_b = (np.array([len(x) for x in t], np.int64) for t in (self.bytes_a, self.bytes_b))
+        self.width_a = np.array([len(n) for n in names], np.int64)  # one character of a name stands for one byte
+        self.width_b = np.array([len(b) for b in self.bytes_b], np.int64)
         # An id with the sign after it: another id of its side, the other side, the next group, nothing.
         self.written = [f"{i}{after}" for after in (",", "|", ";", "") for i in range(max(len(names), len(pieces)))]
 
@@ -78,7 +76,8 @@ class TwoTokenizers:
         out_a, out_b = [], []
         for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self.b.encode(texts, num_threads=1)):
             spelled = b" " + text.encode()
-            exact = text and b"".join(map(self.bytes_a.__getitem__, a.tolist())) == spelled == b"".join(map(self.bytes_b.__getitem__, b))
+            # Byte-level tokens can only leave bytes out, so their length tells; pieces may stand for others.
+            exact = text and self.width_a[a].sum() == len(spelled) and b"".join(map(self.bytes_b.__getitem__, b)) == spelled
             out_a.append(a.astype(np.int64) if exact else np.zeros(0, np.int64))
             out_b.append(np.array(b if exact else [], np.int64))
         return out_a, out_b

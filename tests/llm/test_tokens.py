@@ -88,7 +88,7 @@ def aligned_slowly(texts):
         if not text or b"".join(b_bytes) != spelled:
             yield [], [], [], ""
             continue
-        letters = alignment.byte_signs()
+        letters = word_automaton.byte_signs()
         a_ends, b_ends = np.cumsum([len(bytes(letters[c] for c in t)) for t in a.tokens]).tolist(), np.cumsum([len(x) for x in b_bytes]).tolist()
         b = [b_side.piece_to_id(p) for p in pieces]
         a_starts, b_starts = [0, *a_ends[:-1]], [0, *b_ends[:-1]]
