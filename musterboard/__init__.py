@@ -8,7 +8,7 @@ member, venue and region in one job.
 
 Layout:
   functions/  column expressions shared by all jobs (times, weekdays, names, labels)
-  sources/    table schemas and readers, CSV week snapshots, versioned writes, JDBC
+  sources/    table schemas and readers, CSV week snapshots, versioned writes
   operators/  DataFrame -> DataFrame building blocks
   plans/      one job per report or table change, taking (spark, data_dir)
   streaming/  Structured Streaming forms of the click jobs
