@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterboard import DEFAULT_AS_OF
 from musterboard.operators import grid
 from musterboard.session import new_work_dir, work_root
-from musterboard.sources.snapshots import (SNAPSHOT_FILE_COLUMNS, parse_snapshot_files, read_snapshot_folder,
-                                           write_snapshot_files)
+from musterboard.sources.snapshots import parse_snapshot_files, read_snapshot_folder, replace_snapshots, write_snapshot_files
 from musterboard.sources.tables import SCHEMAS, Tables
 from musterboard.sources.versions import current_version, read_current, write_version
 
@@ -56,15 +54,10 @@ def weekly_grid_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     else:
         prior_files = read_current(spark, files_root, SCHEMAS["week_snapshot_files"])
     current = grid.week_schedule(t.slots, t.venues, as_of)
-    diff = grid.snapshot_diff(current, parse_snapshot_files(prior_files))
     work_root(spark)
-    changed = diff.select("region_schema", "output_name").distinct().checkpoint()  # three steps read it
+    changed = grid.changed_weeks(current, parse_snapshot_files(prior_files)).checkpoint()  # three steps read it
     grids = grid.week_grid(grid.grid_cells(current)).join(changed, ["region_schema", "output_name"], "left_semi")
     grid_version = write_version(grids, f"{snapshot_root}/grids")
-    csv_dir = f"{snapshot_root}/csv/{grid_version}"
-    write_snapshot_files(current, changed, csv_dir)
-    saved = read_snapshot_folder(spark, csv_dir)
-    kept = prior_files.join(changed, ["region_schema", "output_name"], "left_anti")
-    write_version(kept.select(*SNAPSHOT_FILE_COLUMNS).unionByName(saved.select(*SNAPSHOT_FILE_COLUMNS)), files_root)
+    write_version(replace_snapshots(prior_files, current, changed, f"{snapshot_root}/csv/{grid_version}"), files_root)
     return spark.read.parquet(f"{snapshot_root}/grids/{grid_version}").select(
         "region_schema", "output_name", "week_start", "ao_channel_id", "row_label", *grid.DAY_COLUMNS)

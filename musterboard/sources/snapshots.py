@@ -119,3 +119,10 @@ def read_snapshot_folder(spark: SparkSession, path: str, saved_at=None) -> DataF
     return files.select(_path_value(F.col("_path"), "region_schema").alias("region_schema"),
                         _path_value(F.col("_path"), "output_name").alias("output_name"),
                         ts.alias("saved_at"), F.col("value").alias("csv_text"))
+
+
+def replace_snapshots(files: DataFrame, current: DataFrame, changed: DataFrame, csv_dir: str) -> DataFrame:
+    """Write the rows of each changed week as a file under ``csv_dir``; returns ``files`` with those, and the other weeks' as they were."""
+    write_snapshot_files(current, changed, csv_dir)
+    new = read_snapshot_folder(files.sparkSession, csv_dir).select(*SNAPSHOT_FILE_COLUMNS)
+    return files.join(changed, ["region_schema", "output_name"], "left_anti").select(*SNAPSHOT_FILE_COLUMNS).unionByName(new)

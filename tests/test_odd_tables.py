@@ -5,12 +5,12 @@ import os
 import pytest
 
 from conftest import DATA_ROOT
-from musterboard.plans import calendar, clicks, upkeep, weekly
+from musterboard.plans import calendar, clicks, nightly, upkeep, weekly
 
 ODD = os.path.join(DATA_ROOT, "odd")
 JOBS = [getattr(m, n) for m in (calendar, clicks, upkeep, weekly) for n in sorted(dir(m))
         if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
-        and n not in ("decoded", "commands_of", "replay", "ingest_commands")]
+        and n not in ("decoded", "commands_of", "replay", "ingest_commands")] + [nightly.nightly_calendar_run]
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables")
