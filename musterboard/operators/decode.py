@@ -64,7 +64,7 @@ def _hhmm(text: Column) -> Column:
     return F.when(is_hhmm(t), t)
 
 
-def _form(values: Column, block: str, action: str | None = None) -> Column:
+def form_field(values: Column, block: str, action: str | None = None) -> Column:
     return F.try_element_at(F.try_element_at(values, F.lit(block)), F.lit(action or block))
 
 
@@ -89,20 +89,20 @@ def decode_rows(interactions: DataFrame, venue_fields: bool = False) -> DataFram
         action.getField("value").alias("_value"),
         F.get(F.col("p.view.blocks"), 0).getField("text").getField("text").alias("_b0"),
         F.get(F.col("p.view.blocks"), 1).getField("text").getField("text").alias("_b1"),
-        _form(values, "edit_event_datepicker").getField("selected_date").alias("_e_date"),
-        _form(values, "edit_event_timepicker").getField("selected_time").alias("_e_time"),
-        F.get(_form(values, "edit_event_q_select").getField("selected_users"), 0).alias("_e_leader"),
-        _form(values, "edit_event_special_select").getField("selected_option").getField("text")
+        form_field(values, "edit_event_datepicker").getField("selected_date").alias("_e_date"),
+        form_field(values, "edit_event_timepicker").getField("selected_time").alias("_e_time"),
+        F.get(form_field(values, "edit_event_q_select").getField("selected_users"), 0).alias("_e_leader"),
+        form_field(values, "edit_event_special_select").getField("selected_option").getField("text")
         .getField("text").alias("_e_special"),
-        _form(values, "ao_display_name_select", "ao_display_name_select_action").getField("selected_option")
+        form_field(values, "ao_display_name_select", "ao_display_name_select_action").getField("selected_option")
         .getField("value").alias("_r_name"),
-        _form(values, "event_day_of_week_select", "event_day_of_week_select_action").getField("selected_option")
+        form_field(values, "event_day_of_week_select", "event_day_of_week_select_action").getField("selected_option")
         .getField("value").alias("_r_day"),
-        _form(values, "add_event_datepicker").getField("selected_date").alias("_r_start"),
-        _form(values, "event_time_select").getField("selected_time").alias("_r_time"),
-        _form(values, "ao_channel_id").getField("selected_channel").alias("_v_id"),
-        _form(values, "ao_display_name").getField("value").alias("_v_name"),
-        _form(values, "ao_location_subtitle").getField("value").alias("_v_loc"),
+        form_field(values, "add_event_datepicker").getField("selected_date").alias("_r_start"),
+        form_field(values, "event_time_select").getField("selected_time").alias("_r_time"),
+        form_field(values, "ao_channel_id").getField("selected_channel").alias("_v_id"),
+        form_field(values, "ao_display_name").getField("value").alias("_v_name"),
+        form_field(values, "ao_location_subtitle").getField("value").alias("_v_loc"),
     )
     cmd, value = F.col("_cmd"), F.col("_value")
     # claim: 'yyyy-MM-dd HH:mm:ss' in the button value, '*venue*' in the second block;

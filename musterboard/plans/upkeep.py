@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterboard import DEFAULT_AS_OF
 from musterboard.operators import changes, conform, recurrence, reports
+from musterboard.operators.pseudonyms import Pseudonyms, hide_members
 from musterboard.session import new_work_dir
 from musterboard.sources.tables import SCHEMAS, SLOT_COLUMNS, Tables, table_path
 from musterboard.sources.versions import append_version, publish_version, read_current, write_version
@@ -96,6 +99,21 @@ def write_slots_version(spark: SparkSession, data_dir: str, table_root: str | No
     return read_current(spark, root, SCHEMAS["slots"]).select(*SLOT_COLUMNS)
 
 
+def pseudonymous_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, key: bytes | None = None) -> DataFrame:
+    """Copy clicks, slots, members and rule requests without members' ids and names; returns the clicks.
+
+    ``out_dir`` becomes a data folder that the other jobs can read. Exports made
+    with the same ``key`` have the same pseudonyms. Without one, a random key is
+    used and forgotten. The key is written nowhere.
+    """
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or new_work_dir(spark, "export")
+    names = ("interactions", "slots", "members", "rule_requests")
+    for name, table in hide_members({n: getattr(t, n) for n in names}, Pseudonyms(key or secrets.token_bytes(32))).items():
+        table.write.parquet(table_path(out_dir, name))
+    return Tables(spark, out_dir).interactions
+
+
 def leader_name_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Slots whose stored leader name is stale; writes the slot table with refreshed names."""
     t = Tables(spark, data_dir)
