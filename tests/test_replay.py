@@ -138,13 +138,13 @@ def test_links_that_lie_together_take_no_rounds(spark, monkeypatch):
     chains = spark.range(200).where("id % 100 > 0").selectExpr("id div 100 as chain", "format_string('%04d', id) as a", "format_string('%04d', id - 1) as b")
     links = chains.union(spark.sql("select 2L, 'x', 'x'")).repartition(3, "chain")
     want = {f"{i:04d}": "0100" if i >= 100 else "0000" for i in range(200)} | {"x": "x"}
-    assert {r.node: r.component for r in graph.components(links).collect()} == want
+    assert {r.node: r.component for r in graph.gathered_components(links).collect()} == want
     assert len(rounds) == 1
     # A task that may remember few nodes leaves the rest to the rounds.
     monkeypatch.setattr(graph, "NODES_AT_ONCE", 10)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        assert {r.node: r.component for r in graph.components(links).collect()} == want
+        assert {r.node: r.component for r in graph.gathered_components(links).collect()} == want
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(rounds) > 2
