@@ -122,19 +122,15 @@ def decode_rows(interactions: DataFrame, venue_fields: bool = False) -> DataFram
     split = split.withColumn("_name", F.when((cmd != "claim") | F.col("_b1").isNotNull(), F.col("_name")))
     dt_ok = F.coalesce(F.col("_dt").rlike(_DATETIME), F.lit(False)) & (
         F.regexp_extract(F.col("_dt"), _DATETIME, 4).cast("int") < 60)
-    typed = split.select(
-        "*",
-        F.when(dt_ok, _date(F.regexp_extract(F.col("_dt"), _DATETIME, 1))).alias("_dt_date"),
-        F.when(dt_ok, _hhmm(F.concat(F.regexp_extract(F.col("_dt"), _DATETIME, 2),
-                                     F.regexp_extract(F.col("_dt"), _DATETIME, 3)))).alias("_dt_time"),
-        _date(F.regexp_extract(F.col("_old"), old_re, 1)).alias("_o_date"),
-        _hhmm(F.regexp_extract(F.col("_old"), old_re, 2)).alias("_o_time"),
-        F.regexp_extract(F.col("_old"), old_re, 3).alias("_o_name"),
-        _date(F.col("_e_date")).alias("_n_date"),
-        _hhmm(F.col("_e_time")).alias("_n_time"),
-        _date(F.col("_r_start")).alias("_rs_date"),
-        _hhmm(F.col("_r_time")).alias("_rs_time"),
-    )
+    # All dates, and all times, are typed by one function over an array. Written out for each field, the generated
+    # code would be a single method too long for the JVM to compile, and so run several times slower.
+    old = [F.regexp_extract(F.col("_old"), old_re, i) for i in (1, 2, 3)]
+    dt_time = F.concat(F.regexp_extract(F.col("_dt"), _DATETIME, 2), F.regexp_extract(F.col("_dt"), _DATETIME, 3))
+    dates = F.array(F.when(dt_ok, F.regexp_extract(F.col("_dt"), _DATETIME, 1)), old[0], F.col("_e_date"), F.col("_r_start"))
+    times = F.array(F.when(dt_ok, dt_time), old[1], F.col("_e_time"), F.col("_r_time"))
+    arrays = split.select("*", F.transform(dates, _date).alias("_dates"), F.transform(times, _hhmm).alias("_times"), old[2].alias("_o_name"))
+    typed = arrays.select("*", *[F.get(f"_{kind}s", F.lit(i)).alias(f"{name}_{kind}") for kind in ("date", "time")
+                                 for i, name in enumerate(("_dt", "_o", "_n", "_rs"))])
     c = F.col
     is_ = {name: (cmd == name) for name in ("claim", "clear", "edit", "add_rule", "add_venue")}
     old_null = c("_old").isNull()

@@ -1,7 +1,11 @@
 """Plan checks: filters reach the scan, columns are pruned, Python runs only in the replay."""
 
+import re
+
 from conftest import data_dir
+from musterboard.operators.decode import decode_rows
 from musterboard.plans import calendar, upkeep
+from musterboard.sources.tables import SCHEMAS
 
 
 def plan_of(df) -> str:
@@ -27,3 +31,16 @@ def test_no_python_in_reports(spark):
 
 def test_top_five_uses_partial_group_limit(spark):
     assert "WindowGroupLimit" in plan_of(calendar.upcoming_slots(spark, data_dir("sf0.001")))
+
+
+def test_decoding_compiles(spark):
+    """The JVM only compiles methods of up to 8,000 bytes; longer ones run several times slower."""
+    clicks = spark.createDataFrame([(1, "U1", "north", None, None, "{}")], SCHEMAS["interactions"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is made only when the job runs
+    try:
+        plan = decode_rows(clicks, venue_fields=True)._jdf.queryExecution()
+        code = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
