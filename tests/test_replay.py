@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -162,3 +163,16 @@ def test_claims_without_edits_overwrite_in_seq_order(spark):
     assert {r.seq: (r.outcome, r.prev_q_pax_id) for r in outcomes.collect()} == {
         1: ("applied", "U1"), 2: ("applied", "U2"), 3: ("applied", None), 4: ("applied", "U3"), 5: ("no_match", None), 6: ("applied", "U1")}
     assert {r.event_time: (r.q_pax_id, r.q_pax_name) for r in final.collect()} == {"0530": ("U4", None), "0630": (None, None), "0730": ("U1", "one")}
+
+
+def test_a_replay_without_changes_ends_with_the_same_table(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    decoded = clicks.decoded(spark, data_dir("sf0.001"))
+    whole, short = (replay_commands(t.slots, decoded, t.venues, t.members, changes) for changes in (True, False))
+    kinds = lambda r: {row.rec for row in r.folded.select("rec").distinct().collect()}
+    assert kinds(short) == {"o", "s"} < kinds(whole)
+    for name in ("outcomes", "final_slots", "claim_overwrites", "moves"):
+        a, b = getattr(whole, name), getattr(short, name)
+        assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    with pytest.raises(ValueError):
+        short.leader_changes
