@@ -50,8 +50,9 @@ def names_in_force(venues: DataFrame, added: DataFrame) -> DataFrame:
     return changed.select("region_schema", "venue_name", "vid", F.col("seq").alias("from_seq"), F.lead("seq").over(by_name).alias("to_seq"))
 
 
-def replay_calendar(slots: DataFrame, decoded: DataFrame, venues: DataFrame, rules: DataFrame, members: DataFrame) -> Calendar:
-    """Apply every decoded command once, in seq order, to the three tables.
+def replay_calendar(slots: DataFrame, decoded: DataFrame, venues: DataFrame, rules: DataFrame, members: DataFrame,
+                    changes: bool = True) -> Calendar:
+    """Apply every decoded command once, in seq order, to the three tables; ``changes`` as in ``replay_resolved``.
 
     ``decoded`` must hold the fields of incomplete add-venue clicks. A rule
     whose venue nobody knows is no_match; one with another weekday than a full
@@ -73,7 +74,7 @@ def replay_calendar(slots: DataFrame, decoded: DataFrame, venues: DataFrame, rul
     commands = saved(named_commands(named.withColumn("day", day).withColumn("dates", dates), members, "day", "dates", "start_date"), "calendar-commands")
     invalid = (F.col("command") == "add_rule") & F.col("vid").isNotNull() & F.col("day").isNull()
     good = commands.where(~invalid).withColumn("event_date", F.coalesce("event_date", F.get("dates", F.lit(0)), "start_date"))
-    done = replay_resolved(slots, good.drop("day", "start_date"))
+    done = replay_resolved(slots, good.drop("day", "start_date"), changes)
 
     key = ["ao_channel_id", "event_day_of_week", "event_time"]
     asked = commands.where("command = 'add_rule' and vid is not null and day is not null").select(

@@ -61,7 +61,7 @@ def apply_new_clicks(night: Night, interactions: DataFrame, members: DataFrame)
     new = saved(decoded.join(night.table("taken"), "seq", "left_anti"), "new-clicks")
     if new.isEmpty():
         return
-    done = calendar.replay_calendar(night.table("slots"), new, night.table("venues"), night.table("weekly_rules"), members)
+    done = calendar.replay_calendar(night.table("slots"), new, night.table("venues"), night.table("weekly_rules"), members, changes=False)
     for name, rows in (("venues", done.venues), ("weekly_rules", done.weekly_rules), ("slots", done.slots.select(*SLOT_COLUMNS))):
         night.put(name, rows, "replayed")
     for name, rows in (("outcomes", done.outcomes), ("quarantine", decode.split_ingest(new)[1]), ("taken", new.select("seq"))):
