@@ -199,10 +199,10 @@ def command_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _replayed_calendar(spark: SparkSession, data_dir: str) -> tuple[calendar.Calendar, DataFrame, Tables]:
+def _replayed_calendar(spark: SparkSession, data_dir: str, changes: bool = False) -> tuple[calendar.Calendar, DataFrame, Tables]:
     t = Tables(spark, data_dir)
     clicks = saved(decode.decode_interactions(t.interactions, venue_fields=True).where(F.col("command").isNotNull()), "decoded-clicks")
-    return calendar.replay_calendar(t.slots, clicks, t.venues, t.weekly_rules, t.members), clicks, t
+    return calendar.replay_calendar(t.slots, clicks, t.venues, t.weekly_rules, t.members, changes), clicks, t
 
 
 def replay_calendar(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -231,5 +231,5 @@ def slot_leader_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_change_feed(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Every change that clicks made to the slot table, stored so that any earlier state can be restored."""
-    done, _, t = _replayed_calendar(spark, data_dir)
+    done, _, t = _replayed_calendar(spark, data_dir, changes=True)
     return feed.store_feed(feed.slot_change_feed(done.replay, t.slots), f"{out_root or new_work_dir(spark, 'feed')}/feed")
