@@ -161,10 +161,10 @@ def add_venue_requests(spark: SparkSession, data_dir: str, out_root: str | None
     return read_current(spark, f"{root}/venues", SCHEMAS["venues"])
 
 
-def replay(spark: SparkSession, data_dir: str) -> Replay:
-    """The sequential replay of the whole click archive against the slot table."""
+def replay(spark: SparkSession, data_dir: str, changes: bool = False) -> Replay:
+    """The sequential replay of the whole click archive against the slot table; ``changes`` as in ``replay_resolved``."""
     t = Tables(spark, data_dir)
-    return replay_commands(t.slots, decoded(spark, data_dir), t.venues, t.members)
+    return replay_commands(t.slots, decoded(spark, data_dir), t.venues, t.members, changes)
 
 
 def apply_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def click_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_leader_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who led each slot from when to when, for slots whose leader changed in the click log."""
-    return calendar.leader_history(replay(spark, data_dir))
+    return calendar.leader_history(replay(spark, data_dir, changes=True))
 
 
 def slot_change_feed(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
